@@ -19,7 +19,7 @@ WORD_DIGITS = 64
 ADDRESS_DIGITS = 40
 AMOUNT_TYPE = "decimal(38,0)"
 
-_TWO_POW_64 = F.lit(Decimal(2**64))
+_TWO_POW_64 = Decimal(2**64)
 _ZEROS = "0" * WORD_DIGITS
 
 
@@ -68,5 +68,5 @@ def word_to_amount(word: Column) -> Column:
     """
     high = F.conv(F.substring(word, 33, 16), 16, 10).cast("decimal(20,0)")
     low = F.conv(F.substring(word, 49, 16), 16, 10).cast("decimal(20,0)")
-    combined = F.try_add(F.try_multiply(high, _TWO_POW_64), low).cast(AMOUNT_TYPE)
+    combined = F.try_add(F.try_multiply(high, F.lit(_TWO_POW_64)), low).cast(AMOUNT_TYPE)
     return F.when(F.substring(word, 1, 32) == _ZEROS[:32], combined)

@@ -202,19 +202,19 @@ def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_flow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations per origin and destination chain pair."""
-    return reports.chain_flow_edges(_workload(spark, tables_dir).combined)
+    return reports.chain_flow_edges(_workload(spark, tables_dir).combined_table)
 
 
 def flow_graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered, labelled source and target nodes of the chain flow graph."""
     w = _workload(spark, tables_dir)
-    return reports.flow_graph_nodes(reports.chain_flow_edges(w.combined), w.raw.chain_labels)
+    return reports.flow_graph_nodes(reports.chain_flow_edges(w.combined_table), w.raw.chain_labels)
 
 
 def flow_graph_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted links between the numbered flow nodes."""
     w = _workload(spark, tables_dir)
-    edges = reports.chain_flow_edges(w.combined)
+    edges = reports.chain_flow_edges(w.combined_table)
     nodes = reports.flow_graph_nodes(edges, w.raw.chain_labels)
     return reports.flow_graph_links(edges, nodes, w.raw.chain_labels)
 
@@ -222,28 +222,28 @@ def flow_graph_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every chain seen in the combined table with its label and side counts."""
     w = _workload(spark, tables_dir)
-    return reports.distinct_chains(w.combined, w.raw.chain_labels)
+    return reports.distinct_chains(w.combined_table, w.raw.chain_labels)
 
 
 def round_totals_by_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations per (destination chain, round id) with donors, recipients and exact amount."""
     w = _workload(spark, tables_dir)
-    return reports.round_totals_by_chain(w.combined, w.raw.grant_rounds)
+    return reports.round_totals_by_chain(w.combined_table, w.raw.grant_rounds)
 
 
 def token_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations and raw amount per route and token."""
-    return reports.token_breakdown(_workload(spark, tables_dir).combined)
+    return reports.token_breakdown(_workload(spark, tables_dir).combined_table)
 
 
 def origin_round_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined count and ETH per origin chain and round."""
-    return reports.origin_round_matrix(_workload(spark, tables_dir).combined)
+    return reports.origin_round_matrix(_workload(spark, tables_dir).combined_table)
 
 
 def donor_route_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donors by the routes they used."""
-    return reports.donor_route_overlap(_workload(spark, tables_dir).combined)
+    return reports.donor_route_overlap(_workload(spark, tables_dir).combined_table)
 
 
 # Audits.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
 from grantscope.operators import bridge, calls, explorer, matching
+from grantscope.plans.materialize import materialize
 from grantscope.sources.tables import RawTables
 
 CROSS_CHAIN = "cross_chain"
@@ -177,9 +178,14 @@ class DonationWorkload:
     def combined(self) -> DataFrame:
         return combine_donations(self.cross_chain, self.same_chain)
 
+    @cached_property
+    def combined_table(self) -> DataFrame:
+        """The combined table written once to the checkpoint folder, for plans that read it many times."""
+        return materialize(self.combined)
+
     @cached_property
     def scoped(self) -> DataFrame:
-        return with_scopes(self.combined)
+        return with_scopes(self.combined_table)
 
     def donations(self, scope: str) -> DataFrame:
         """The donation table of one scope."""
