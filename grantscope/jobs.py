@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
 from grantscope.operators import bridge, calls
-from grantscope.plans import audits, reports
+from grantscope.plans import audits, export, reports, run
 from grantscope.plans.donations import DonationWorkload
+from grantscope.plans.store import VersionedStore, output_root
 
 ATTESTATION_COLUMNS = [
     "uid", "destination_chain", "attester", "attestation_recipient", "tx_hash", "data",
@@ -30,6 +31,18 @@ def _workload(spark: SparkSession, tables_dir: str) -> DonationWorkload:
     return DonationWorkload(spark, tables_dir)
 
 
+def _store(spark: SparkSession) -> VersionedStore:
+    return VersionedStore(spark, output_root(spark))
+
+
+def _publish(spark: SparkSession, name: str, df: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` (and its quarantine) as new committed versions and return the stored table."""
+    store = _store(spark)
+    if quarantine is not None:
+        store.write(f"quarantine/{name}", quarantine)
+    return spark.read.parquet(store.write(name, df))
+
+
 # Decoding and ingest.
 
 def decode_attestation_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,18 +52,19 @@ def decode_attestation_payloads(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ingest_attestations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct, decodable attestations as a typed table."""
-    return _workload(spark, tables_dir).attestations.valid.select(ATTESTATION_COLUMNS)
+    """Distinct, decodable attestations as a stored typed table; undecodable ones go to a quarantine with a reason."""
+    ingested = _workload(spark, tables_dir).attestations
+    return _publish(spark, "attestations", ingested.valid.select(ATTESTATION_COLUMNS), ingested.quarantine)
 
 
 def ingest_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bridge deposit calls from both explorer layouts as one typed table."""
-    return _workload(spark, tables_dir).deposits
+    """Bridge deposit calls from both explorer layouts as one stored typed table."""
+    return _publish(spark, "deposits", _workload(spark, tables_dir).deposits)
 
 
 def ingest_allocations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Successful pool Allocate calls as a typed table."""
-    return _workload(spark, tables_dir).allocations
+    """Successful pool Allocate calls as a stored typed table."""
+    return _publish(spark, "allocations", _workload(spark, tables_dir).allocations)
 
 
 def latest_bridge_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,18 +133,31 @@ def audit_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Donation tables.
 
 def cross_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-chain donation table."""
-    return _workload(spark, tables_dir).cross_chain
+    """Stored cross-chain donation table; undecodable attestations go to a quarantine."""
+    w = _workload(spark, tables_dir)
+    return _publish(spark, "donations/cross_chain", w.cross_chain, w.attestations.quarantine)
 
 
 def same_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Same-chain donation table."""
-    return _workload(spark, tables_dir).same_chain
+    """Stored same-chain donation table; calls with undecodable log data go to a quarantine."""
+    w = _workload(spark, tables_dir)
+    return _publish(spark, "donations/same_chain", w.same_chain, w.call_quarantine.drop("logs"))
 
 
 def combined_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both donation tables stacked."""
-    return _workload(spark, tables_dir).combined
+    """Both donation tables stacked, stored as one table."""
+    return _publish(spark, "donations/combined", _workload(spark, tables_dir).combined)
+
+
+def export_donation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three donation tables written as CSV folders with a header; one row per folder."""
+    w = _workload(spark, tables_dir)
+    return export.export_donation_files(_store(spark), w.combined_table, w.raw.chain_labels)
+
+
+def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the donation tables and write every report for each; one row per stored output."""
+    return run.donation_report_run(_workload(spark, tables_dir), _store(spark))
 
 
 # Reports over the donation tables.
