@@ -117,10 +117,10 @@ def with_scopes(donations: DataFrame) -> DataFrame:
 class DonationWorkload:
     """All intermediate tables of the donation workload over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, raw=None):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.raw = RawTables(spark, tables_dir)
+        self.raw = raw if raw is not None else RawTables(spark, tables_dir)
 
     # Cross-chain side.
     @cached_property

@@ -78,3 +78,19 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
+
+
+class RawFrames:
+    """Raw tables given as DataFrames (for example accumulated batches); missing tables are empty."""
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self._frames = frames
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in RAW_COLUMNS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            ddl = ", ".join(f"{c} {t}" for c, t in RAW_COLUMNS[name])
+            self._frames[name] = self.spark.createDataFrame([], ddl)
+        return self._frames[name]
