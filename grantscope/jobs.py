@@ -15,7 +15,11 @@ from grantscope.operators import attestations as att_ops
 from grantscope.operators import bridge, calls
 from grantscope.plans import audits, export, reports, run
 from grantscope.plans.donations import DonationWorkload
-from grantscope.plans.store import VersionedStore, output_root
+from grantscope.plans.incremental import IncrementalDonationLoader
+from grantscope.plans.store import VersionedStore, new_version, output_root
+from grantscope.sources.tables import RawTables
+from grantscope.streaming import jobs as stream_jobs
+from grantscope.streaming import sources as stream_sources
 
 ATTESTATION_COLUMNS = [
     "uid", "destination_chain", "attester", "attestation_recipient", "tx_hash", "data",
@@ -325,3 +329,77 @@ def ineligible_round_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def call_fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocate calls whose stored input, receipt or log is missing or not final."""
     return audits.call_fetch_gaps(_workload(spark, tables_dir).traced_calls)
+
+
+# Streaming jobs: each call streams the folder's raw files to completion into a fresh store.
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return f"{output_root(spark)}/streams/{job}/{new_version()}"
+
+
+def _read_or_empty(spark: SparkSession, store: VersionedStore, name: str, ddl: str) -> DataFrame:
+    stored = store.read(name)
+    return stored if stored is not None else spark.createDataFrame([], ddl)
+
+
+def streaming_attestation_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode attestation files as they land; distinct valid rows go to the typed table, others to a quarantine."""
+    root = _stream_root(spark, "attestation_decode")
+    source = stream_sources.stream_table(spark, tables_dir, "attestations")
+    for q in stream_jobs.decode_attestations_stream(source, f"{root}/table", f"{root}/quarantine", f"{root}/_progress"):
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/table").select(stream_jobs.DECODED_ATTESTATION_COLUMNS)
+
+
+def streaming_bridge_answer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the current bridge answer per deposit up to date from streamed lookup results."""
+    root = _stream_root(spark, "bridge_answers")
+    store = VersionedStore(spark, root)
+    source = stream_sources.stream_table(spark, tables_dir, "bridge_responses")
+    stream_jobs.bridge_answer_upsert_stream(source, store, "bridge_answers", f"{root}/_progress").awaitTermination()
+    return store.read("bridge_answers")
+
+
+FILL_MATCH_COLUMNS = [
+    "uid", "donor", "recipient_id", "round_id", "amount", "origin_chain", "destination_chain",
+    "tx_hash_origin", "tx_hash_destination",
+]
+
+
+def streaming_fill_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match streamed attestations to streamed deposits and answers; late deposits complete earlier rows."""
+    root = _stream_root(spark, "fill_matching")
+    store = VersionedStore(spark, root)
+    streams = {n: stream_sources.stream_table(spark, tables_dir, n) for n in ("attestations", "wrapper_txs", "bridge_responses")}
+    raw = RawTables(spark, tables_dir)
+    static = {"bridge_corrections": raw.bridge_corrections, "grant_rounds": raw.grant_rounds}
+    stream_jobs.donation_merge_stream(spark, streams, store, f"{root}/_progress", static).awaitTermination()
+    table = IncrementalDonationLoader(spark, store).table()
+    return table.where(F.col("route") == "cross_chain").select(FILL_MATCH_COLUMNS)
+
+
+STREAMED_RAW = [
+    "attestations", "wrapper_txs", "bridge_responses", "bridge_corrections", "pool_calls", "call_inputs",
+    "call_receipts", "grant_rounds",
+]
+
+
+def streaming_round_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running donations and exact amount per route, destination chain and round from streamed raw tables."""
+    root = _stream_root(spark, "round_totals")
+    store = VersionedStore(spark, root)
+    streams = {n: stream_sources.stream_table(spark, tables_dir, n) for n in STREAMED_RAW}
+    step = stream_jobs.round_totals_delta(store, "round_totals")
+    stream_jobs.donation_merge_stream(spark, streams, store, f"{root}/_progress", on_batch=step).awaitTermination()
+    ddl = "route string, destination_chain bigint, round_id bigint, donations bigint, amount_wei decimal(38,0)"
+    return _read_or_empty(spark, store, "round_totals", ddl)
+
+
+def streaming_hourly_attestations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count and amount of distinct decoded attestations per destination chain, late records included."""
+    root = _stream_root(spark, "hourly_attestations")
+    store = VersionedStore(spark, root)
+    source = stream_sources.stream_table(spark, tables_dir, "attestations")
+    stream_jobs.hourly_attestations_stream(source, store, "hourly", f"{root}/_progress").awaitTermination()
+    ddl = "destination_chain bigint, hour_start timestamp, attestations bigint, amount_wei decimal(38,0), late bigint"
+    return _read_or_empty(spark, store, "hourly", ddl)

@@ -43,11 +43,17 @@ DEPOSIT_KEY = ["origin_chain", "tx_hash"]
 
 
 class PendingBatch:
-    """A batch whose data is written but not yet visible; ``commit`` publishes it."""
+    """A batch whose data is written but not yet visible; ``commit`` publishes it.
 
-    def __init__(self, store: VersionedStore, entries: list[tuple[str, str, str, str]]):
+    ``removed`` and ``added`` are the donation rows the batch takes out of and
+    puts into the stored table, for maintaining aggregates incrementally.
+    """
+
+    def __init__(self, store: VersionedStore, entries: list[tuple[str, str, str, str]], removed: DataFrame, added: DataFrame):
         self.store = store
         self.entries = entries
+        self.removed = removed
+        self.added = added
 
     def commit(self) -> None:
         self.store.commit(self.entries)
@@ -56,9 +62,10 @@ class PendingBatch:
 class IncrementalDonationLoader:
     """The stored combined donation table, kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, store: VersionedStore):
+    def __init__(self, spark: SparkSession, store: VersionedStore, static: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.store = store
+        self.static = dict(static or {})
 
     def processed_batches(self) -> set[str]:
         rows = self.store.ledger().where(F.col("kind") == "batch").select("name").distinct().collect()
@@ -76,6 +83,8 @@ class IncrementalDonationLoader:
         for name, more in extra.items():
             paths.setdefault(name, []).extend(more)
         frames = {name: conform(self.spark.read.parquet(*p), name) for name, p in paths.items() if p}
+        for name, df in self.static.items():
+            frames[name] = conform(df, name)
         return RawFrames(self.spark, frames)
 
     def table(self) -> DataFrame:
@@ -93,7 +102,7 @@ class IncrementalDonationLoader:
         staged: dict[str, list[str]] = {}
         new: dict[str, DataFrame] = {}
         for name, df in batch.items():
-            if name not in RAW_COLUMNS:
+            if name not in RAW_COLUMNS or name in self.static:
                 continue
             version, path = self.store.stage(f"raw/{name}", conform(df, name))
             entries.append(("raw", name, version, path))
@@ -102,13 +111,13 @@ class IncrementalDonationLoader:
         work = DonationWorkload(self.spark, raw=self._accumulated(staged))
         old = self.table()
         if "grant_rounds" in new:
-            merged = work.combined
+            merged, removed, added = work.combined, old, work.combined
         else:
-            merged = self._merge(work, RawFrames(self.spark, dict(new)), old)
+            merged, removed, added = self._merge(work, RawFrames(self.spark, dict(new)), old)
         version, path = self.store.stage(TABLE, merged.select(DONATION_COLUMNS))
         entries.append(("table", TABLE, version, path))
         entries.append(("batch", batch_id, version, path))
-        return PendingBatch(self.store, entries)
+        return PendingBatch(self.store, entries, removed.select(DONATION_COLUMNS), added.select(DONATION_COLUMNS))
 
     def load(self, batch_id: str, batch: dict[str, DataFrame]) -> DataFrame:
         """Merge one batch (skipped if already processed) and return the stored table."""
@@ -149,8 +158,14 @@ class IncrementalDonationLoader:
         traced = calls.trace_calls(allocations, work.raw.call_inputs, work.raw.call_receipts)
         same = same_chain_from_calls(eligible_calls(traced, work.raw.grant_rounds))
 
+        old_same = old.where(F.col("route") == SAME_CHAIN)
+        call_ids = call_keys.withColumnRenamed("tx_hash", "tx_hash_origin")
         kept_cross = old_cross.join(affected_uids, "uid", "left_anti")
-        kept_same = old.where(F.col("route") == SAME_CHAIN).join(
-            call_keys.withColumnRenamed("tx_hash", "tx_hash_origin"), ["origin_chain", "tx_hash_origin"], "left_anti"
+        kept_same = old_same.join(call_ids, ["origin_chain", "tx_hash_origin"], "left_anti")
+        removed = combine_donations(
+            old_cross.join(affected_uids, "uid", "left_semi"),
+            old_same.join(call_ids, ["origin_chain", "tx_hash_origin"], "left_semi"),
         )
-        return combine_donations(kept_cross.unionByName(cross), kept_same.unionByName(same))
+        added = combine_donations(cross, same)
+        merged = combine_donations(kept_cross.unionByName(cross), kept_same.unionByName(same))
+        return merged, removed, added
