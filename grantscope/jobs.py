@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
-from grantscope.operators import bridge, calls
+from grantscope.functions.amounts import wei_to_eth
+from grantscope.operators import approx, bridge, calls, components
 from grantscope.plans import audits, export, reports, run
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
@@ -403,3 +404,48 @@ def streaming_hourly_attestations(spark: SparkSession, tables_dir: str) -> DataF
     stream_jobs.hourly_attestations_stream(source, store, "hourly", f"{root}/_progress").awaitTermination()
     ddl = "destination_chain bigint, hour_start timestamp, attestations bigint, amount_wei decimal(38,0), late bigint"
     return _read_or_empty(spark, store, "hourly", ddl)
+
+
+# Approximate views and wallet groups.
+
+def approx_unique_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct donors and recipients per scope and round, from mergeable theta sketches."""
+    scoped = _workload(spark, tables_dir).scoped.where(F.col("round_id").isNotNull())
+    return approx.approx_distinct(scoped, ["scope", "round_id"], {"donors": "donor", "recipients": "recipient_id"})
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p10, p50, p90 and p99 amounts in ETH per origin chain, with exact counts."""
+    combined = _workload(spark, tables_dir).combined_table
+    rows = combined.where(F.col("origin_chain").isNotNull()).withColumn("amount_eth", wei_to_eth(F.col("amount")))
+    return approx.approx_quantiles(rows, ["origin_chain"], "amount_eth", [0.1, 0.5, 0.9, 0.99], ["p10", "p50", "p90", "p99"])
+
+
+def approx_top_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors with at least 0.5% of combined donations, found from per-partition frequent values."""
+    combined = _workload(spark, tables_dir).combined_table
+    return approx.heavy_hitters(combined.select("donor"), "donor", 0.005, candidate_share=0.0025)
+
+
+def linked_wallet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses linked by donating on behalf of another origin address, grouped into connected components."""
+    combined = _workload(spark, tables_dir).combined_table
+    linked = combined.where(
+        F.col("donor").isNotNull() & F.col("origin_address").isNotNull() & (F.col("donor") != F.col("origin_address"))
+    )
+    comp = components.connected_components(linked, "donor", "origin_address")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    per_donor = combined.where(F.col("donor").isNotNull()).groupBy(F.col("donor").alias("node")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    donations = comp.join(per_donor, "node").groupBy("component").agg(F.sum("_n").alias("donations"))
+    return (
+        comp.join(sizes, "component")
+        .join(donations, "component", "left")
+        .select(
+            F.col("node").alias("address"),
+            F.col("component").alias("group_id"),
+            "group_size",
+            F.coalesce(F.col("donations"), F.lit(0)).cast("bigint").alias("donations"),
+        )
+    )
