@@ -328,6 +328,62 @@ SELECT bins.scope, bins.bin::INTEGER AS bin,
   coalesce(counts.count, 0) AS count
 FROM bins LEFT JOIN counts ON counts.scope = bins.scope AND counts.bin = bins.bin"""
 
+_ENTITY_STATS = """
+, donor_stats AS (
+  SELECT scope, donor AS k, count(*) AS n, sum(amount)::DOUBLE / 1e18 / count(amount) AS mean_amount,
+    median(amount::DOUBLE) / 1e18 AS median_amount
+  FROM scoped WHERE donor IS NOT NULL GROUP BY scope, donor
+),
+recipient_stats AS (
+  SELECT scope, recipient_id AS k, count(*) AS n, sum(amount)::DOUBLE / 1e18 / count(amount) AS mean_amount,
+    median(amount::DOUBLE) / 1e18 AS median_amount
+  FROM scoped WHERE recipient_id IS NOT NULL GROUP BY scope, recipient_id
+),
+scopes AS (SELECT unnest(['cross_chain', 'same_chain', 'combined']) AS scope),
+d AS (
+  SELECT scope, count(*) AS groups, avg(mean_amount) AS mean_of_means, median(median_amount) AS median_of_medians,
+    arg_min(k, {'n': -n, 'k': k}) AS top, max(n) AS top_count
+  FROM donor_stats GROUP BY scope
+),
+r AS (
+  SELECT scope, count(*) AS groups, avg(mean_amount) AS mean_of_means, median(median_amount) AS median_of_medians,
+    arg_min(k, {'n': -n, 'k': k}) AS top, max(n) AS top_count
+  FROM recipient_stats GROUP BY scope
+)
+"""
+
+DONATION_SUMMARY = (
+    _with(*_ALL).rstrip("\n") + _ENTITY_STATS + """
+, tot AS (
+  SELECT scope, count(*) AS total_donations, sum(amount) AS tw, median(amount::DOUBLE) / 1e18 AS median_amount
+  FROM scoped GROUP BY scope
+)
+SELECT s.scope,
+  coalesce(tot.total_donations, 0) AS total_donations,
+  coalesce(d.groups, 0) AS unique_donors,
+  coalesce(r.groups, 0) AS unique_recipients,
+  tot.tw::DOUBLE / 1e18 / tot.total_donations AS average_amount,
+  tot.median_amount,
+  coalesce(tot.tw::DOUBLE / 1e18, 0) AS total_amount,
+  coalesce(tot.tw::VARCHAR, '0') AS total_amount_wei,
+  d.top AS top_donor, r.top AS top_recipient, d.top_count AS top_donor_count, r.top_count AS top_recipient_count,
+  d.mean_of_means AS mean_of_donor_means, d.median_of_medians AS median_of_donor_medians,
+  r.mean_of_means AS mean_of_recipient_means, r.median_of_medians AS median_of_recipient_medians
+FROM scopes s LEFT JOIN tot USING (scope) LEFT JOIN d USING (scope) LEFT JOIN r USING (scope)"""
+)
+
+TYPICAL_ENTITY_AMOUNTS = _with(*_ALL).rstrip("\n") + _ENTITY_STATS + """
+SELECT s.scope, e.entity, coalesce(x.groups, 0) AS groups, x.mean_of_means, x.median_of_medians
+FROM scopes s CROSS JOIN (SELECT unnest(['donor', 'recipient']) AS entity) e
+LEFT JOIN (SELECT 'donor' AS entity, * FROM d UNION ALL SELECT 'recipient' AS entity, * FROM r) x
+  ON x.scope = s.scope AND x.entity = e.entity"""
+
+RECIPIENT_AMOUNT_STATS = _with(*_ALL) + """
+SELECT scope, recipient_id, count(*) AS donations, count(DISTINCT donor) AS unique_donors,
+  sum(amount)::DOUBLE / 1e18 AS total_amount, sum(amount)::DOUBLE / 1e18 / count(amount) AS mean_amount,
+  median(amount::DOUBLE) / 1e18 AS median_amount
+FROM scoped WHERE recipient_id IS NOT NULL GROUP BY scope, recipient_id"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -349,6 +405,9 @@ ORACLES = {
     "donor_amount_stats": DONOR_AMOUNT_STATS,
     "chain_flow_edges": CHAIN_FLOW_EDGES,
     "amount_histogram": AMOUNT_HISTOGRAM,
+    "donation_summary": DONATION_SUMMARY,
+    "typical_entity_amounts": TYPICAL_ENTITY_AMOUNTS,
+    "recipient_amount_stats": RECIPIENT_AMOUNT_STATS,
 }
 
 

@@ -16,7 +16,7 @@ from grantscope.functions.amounts import wei_to_eth
 from grantscope.functions.labels import fixed_decimals, percent_fixed, percent_trimmed, share_of_total
 from grantscope.operators.histogram import equal_width_histogram
 from grantscope.operators.quantiles import group_median
-from grantscope.operators.ranking import most_frequent, top_rows_per_scope
+from grantscope.operators.ranking import top_rows_per_scope
 from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, SCOPES
 
 ETH_PLACES = 6
@@ -67,28 +67,68 @@ def recipient_amount_stats(scoped: DataFrame) -> DataFrame:
     )
 
 
+def entity_levels(scoped: DataFrame, with_scope_level: bool = False) -> DataFrame:
+    """Amount rows tagged by ``level`` ('donor', 'recipient' and optionally 'all') and the entity ``key``."""
+    parts = []
+    if with_scope_level:
+        parts.append(scoped.select(F.lit("all").alias("level"), "scope", F.lit("").alias("key"), "amount"))
+    for entity, col in ENTITIES.items():
+        parts.append(
+            scoped.where(F.col(col).isNotNull()).select(F.lit(entity).alias("level"), "scope", F.col(col).alias("key"), "amount")
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def level_stats(levels: DataFrame) -> DataFrame:
+    """Per (level, scope, key): rows, total and mean in ETH, and exact median in ETH, in one quantile pass."""
+    keys = ["level", "scope", "key"]
+    sums = levels.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("donations"), F.count("amount").alias("_amounts"), F.sum("amount").alias("_total_wei")
+    )
+    medians = group_median(levels, keys, "amount", "_median_wei")
+    return sums.join(medians, keys, "left").select(
+        *keys,
+        "donations",
+        "_total_wei",
+        wei_to_eth(F.col("_total_wei")).alias("total_amount"),
+        F.try_divide(wei_to_eth(F.col("_total_wei")), F.col("_amounts")).alias("mean_amount"),
+        wei_to_eth(F.col("_median_wei")).alias("median_amount"),
+    )
+
+
+def typical_by_level(stats: DataFrame) -> DataFrame:
+    """Per (level, scope) of entity stats: groups, mean of means, median of medians, top entity and its count."""
+    entities = stats.where(F.col("level") != F.lit("all"))
+    agg = entities.groupBy("level", "scope").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.avg("mean_amount").alias("mean_of_means"),
+        F.min(F.struct((-F.col("donations")).alias("_neg"), F.col("key").alias("_k"))).alias("_top"),
+    )
+    medians = group_median(entities, ["level", "scope"], "median_amount", "median_of_medians")
+    return agg.join(medians, ["level", "scope"], "left").select(
+        "level",
+        "scope",
+        "groups",
+        "mean_of_means",
+        "median_of_medians",
+        F.col("_top._k").alias("top"),
+        (-F.col("_top._neg")).alias("top_count"),
+    )
+
+
 def typical_entity_amounts(spark: SparkSession, scoped: DataFrame) -> DataFrame:
     """Unweighted mean of per-entity means and median of per-entity medians, per scope and entity."""
-    parts = []
-    for entity, key in ENTITIES.items():
-        stats = entity_amount_stats(scoped, key).withColumn("entity", F.lit(entity))
-        parts.append(stats.select("scope", "entity", "mean_amount", "median_amount"))
-    stats = parts[0].unionByName(parts[1])
-    agg = stats.groupBy("scope", "entity").agg(
-        F.count(F.lit(1)).alias("groups"), F.avg("mean_amount").alias("mean_of_means")
-    )
-    medians = group_median(stats, ["scope", "entity"], "median_amount", "median_of_medians")
+    typical = typical_by_level(level_stats(entity_levels(scoped))).withColumnRenamed("level", "entity")
     frame = scope_frame(spark, {"entity": list(ENTITIES)})
-    return (
-        frame.join(agg, ["scope", "entity"], "left")
-        .join(medians, ["scope", "entity"], "left")
-        .select(
-            "scope",
-            "entity",
-            F.coalesce(F.col("groups"), F.lit(0)).cast("bigint").alias("groups"),
-            "mean_of_means",
-            "median_of_medians",
-        )
+    return frame.join(typical, ["scope", "entity"], "left").select(
+        "scope",
+        "entity",
+        F.coalesce(F.col("groups"), F.lit(0)).cast("bigint").alias("groups"),
+        "mean_of_means",
+        "median_of_medians",
     )
 
 
@@ -104,22 +144,33 @@ _ETH_METRICS = {
 
 
 def donation_summary(spark: SparkSession, scoped: DataFrame) -> DataFrame:
-    """Fourteen headline metrics per scope; an empty scope gives zero counts and total, nulls elsewhere."""
-    totals = scoped.groupBy("scope").agg(
-        F.count(F.lit(1)).alias("total_donations"), F.sum("amount").alias("_total_wei")
-    )
-    median = group_median(scoped, ["scope"], "amount", "_median_wei")
-    out = scope_frame(spark).join(totals, "scope", "left").join(median, "scope", "left")
-    for entity, key in ENTITIES.items():
-        stats = entity_amount_stats(scoped, key)
-        per = stats.groupBy("scope").agg(
-            F.count(F.lit(1)).alias(f"unique_{entity}s"),
-            F.avg("mean_amount").alias(f"mean_of_{entity}_means"),
-        )
-        med = group_median(stats, ["scope"], "median_amount", f"median_of_{entity}_medians")
-        top = most_frequent(stats.select("scope", key, F.col("donations").alias("count")), ["scope"], key)
-        top = top.select("scope", F.col(key).alias(f"top_{entity}"), F.col("count").alias(f"top_{entity}_count"))
-        out = out.join(per, "scope", "left").join(med, "scope", "left").join(top, "scope", "left")
+    """Fourteen headline metrics per scope; an empty scope gives zero counts and total, nulls elsewhere.
+
+    Scope totals, per-donor and per-recipient stats come from one tagged
+    union and one exact-median pass; medians of medians from a second.
+    """
+    stats = level_stats(entity_levels(scoped, with_scope_level=True))
+    totals = stats.where(F.col("level") == F.lit("all")).select(
+        "scope", F.col("donations").alias("total_donations"), "_total_wei", F.col("median_amount").alias("_median")
+    )
+    typical = typical_by_level(stats)
+
+    def pick(entity: str, col: str):
+        return F.max(F.when(F.col("level") == F.lit(entity), F.col(col)))
+
+    per_scope = typical.groupBy("scope").agg(
+        pick("donor", "groups").alias("unique_donors"),
+        pick("recipient", "groups").alias("unique_recipients"),
+        pick("donor", "top").alias("top_donor"),
+        pick("recipient", "top").alias("top_recipient"),
+        pick("donor", "top_count").alias("top_donor_count"),
+        pick("recipient", "top_count").alias("top_recipient_count"),
+        pick("donor", "mean_of_means").alias("mean_of_donor_means"),
+        pick("donor", "median_of_medians").alias("median_of_donor_medians"),
+        pick("recipient", "mean_of_means").alias("mean_of_recipient_means"),
+        pick("recipient", "median_of_medians").alias("median_of_recipient_medians"),
+    )
+    out = scope_frame(spark).join(totals, "scope", "left").join(per_scope, "scope", "left")
     total_eth = wei_to_eth(F.col("_total_wei"))
     return out.select(
         "scope",
@@ -127,9 +178,9 @@ def donation_summary(spark: SparkSession, scoped: DataFrame) -> DataFrame:
         F.coalesce(F.col("unique_donors"), F.lit(0)).cast("bigint").alias("unique_donors"),
         F.coalesce(F.col("unique_recipients"), F.lit(0)).cast("bigint").alias("unique_recipients"),
         F.try_divide(total_eth, F.col("total_donations")).alias("average_amount"),
-        wei_to_eth(F.col("_median_wei")).alias("median_amount"),
+        F.col("_median").alias("median_amount"),
         F.coalesce(total_eth, F.lit(0.0)).alias("total_amount"),
-        F.coalesce(F.col("_total_wei").cast("string"), F.lit("0")).alias("total_amount_wei"),
+        F.coalesce(F.col("_total_wei").cast("decimal(38,0)").cast("string"), F.lit("0")).alias("total_amount_wei"),
         "top_donor",
         "top_recipient",
         F.col("top_donor_count").cast("bigint").alias("top_donor_count"),
