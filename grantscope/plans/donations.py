@@ -12,6 +12,7 @@ exchanges) instead of re-deriving them.
 
 from __future__ import annotations
 
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import attestations as att_ops
 from grantscope.operators import bridge, calls, explorer, matching
 from grantscope.plans.materialize import materialize
-from grantscope.sources.tables import RawTables
+from grantscope.sources.tables import RAW_COLUMNS, RawTables, table_path
 
 CROSS_CHAIN = "cross_chain"
 SAME_CHAIN = "same_chain"
@@ -114,6 +115,23 @@ def with_scopes(donations: DataFrame) -> DataFrame:
     return donations.withColumn("scope", F.explode(F.array(F.col("route"), F.lit(COMBINED))))
 
 
+_MATERIALIZED: dict[tuple, DataFrame] = {}
+_MATERIALIZED_LOCK = threading.Lock()
+
+
+def raw_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Path, size and modification time of every raw input file (listing only, no content read)."""
+    paths = [table_path(tables_dir, name) for name in RAW_COLUMNS]
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing))
+
+
 class DonationWorkload:
     """All intermediate tables of the donation workload over one folder of raw tables."""
 
@@ -180,13 +198,28 @@ class DonationWorkload:
 
     @cached_property
     def combined_table(self) -> DataFrame:
-        """The combined table written once to the checkpoint folder, for plans that read it many times."""
-        return materialize(self.combined)
+        """The combined table written once to the checkpoint folder.
+
+        Within one application, a folder whose raw files are unchanged (same
+        paths, sizes and modification times) reuses the table already written,
+        so a series of reports builds the donations once.
+        """
+        if self.tables_dir is None:
+            return materialize(self.combined)
+        key = (self.spark.sparkContext.applicationId, self.tables_dir, raw_fingerprint(self.spark, self.tables_dir))
+        with _MATERIALIZED_LOCK:
+            table = _MATERIALIZED.get(key)
+            if table is None:
+                table = materialize(self.combined)
+                _MATERIALIZED[key] = table
+        return table
 
     @cached_property
     def scoped(self) -> DataFrame:
+        """Scoped rows over the materialized combined table, for reports that read them many times."""
         return with_scopes(self.combined_table)
 
+
     def donations(self, scope: str) -> DataFrame:
         """The donation table of one scope."""
         return {CROSS_CHAIN: self.cross_chain, SAME_CHAIN: self.same_chain, COMBINED: self.combined}[scope]

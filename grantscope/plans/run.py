@@ -8,6 +8,7 @@ decoded and joined exactly once per run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, DonationWorkload
 from grantscope.plans.export import label_chains
 from grantscope.plans.store import VersionedStore
 
+REPORT_WRITERS = 4
+
 
 def report_builders(w: DonationWorkload, combined: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every report, as a thunk over the stored combined table."""
@@ -62,14 +65,18 @@ def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame
         staged[name] = store.stage(name, df)
         return staged[name][1]
 
-    combined = store.spark.read.parquet(stage("donations/combined", w.combined))
+    combined = store.spark.read.parquet(stage("donations/combined", w.combined_table))
     stage("donations/cross_chain", combined.where(F.col("route") == CROSS_CHAIN))
     stage("donations/same_chain", combined.where(F.col("route") == SAME_CHAIN))
     stage("donations/combined_labelled", label_chains(combined, w.raw.chain_labels))
     stage("quarantine/attestations", w.attestations.quarantine)
     stage("quarantine/allocation_logs", w.call_quarantine.drop("logs"))
-    for name, build in report_builders(w, combined).items():
-        stage(f"reports/{name}", build())
+    # Reports are small independent jobs; submitting several at once keeps the cluster busy.
+    builders = report_builders(w, combined)
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        futures = {pool.submit(store.stage, f"reports/{name}", build()): name for name, build in builders.items()}
+        for future, name in futures.items():
+            staged[f"reports/{name}"] = future.result()
     # The whole run becomes visible at once: one ledger append names every output.
     store.commit([("table", name, version, path) for name, (version, path) in staged.items()])
     written = {name: path for name, (_, path) in staged.items()}
