@@ -140,18 +140,20 @@ def audit_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored cross-chain donation table; undecodable attestations go to a quarantine."""
     w = _workload(spark, tables_dir)
-    return _publish(spark, "donations/cross_chain", w.cross_chain, w.attestations.quarantine)
+    rows = w.combined_table.where(F.col("route") == F.lit("cross_chain"))
+    return _publish(spark, "donations/cross_chain", rows, w.attestations.quarantine)
 
 
 def same_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored same-chain donation table; calls with undecodable log data go to a quarantine."""
     w = _workload(spark, tables_dir)
-    return _publish(spark, "donations/same_chain", w.same_chain, w.call_quarantine.drop("logs"))
+    rows = w.combined_table.where(F.col("route") == F.lit("same_chain"))
+    return _publish(spark, "donations/same_chain", rows, w.call_quarantine.drop("logs"))
 
 
 def combined_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both donation tables stacked, stored as one table."""
-    return _publish(spark, "donations/combined", _workload(spark, tables_dir).combined)
+    return _publish(spark, "donations/combined", _workload(spark, tables_dir).combined_table)
 
 
 def export_donation_files(spark: SparkSession, tables_dir: str) -> DataFrame:

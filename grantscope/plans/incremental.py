@@ -20,6 +20,8 @@ full rebuild.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ from grantscope.plans.store import VersionedStore
 from grantscope.sources.tables import RAW_COLUMNS, RawFrames, conform
 
 TABLE = "donations/combined"
+RAW_WRITERS = 4
 DEPOSIT_KEY = ["origin_chain", "tx_hash"]
 
 
@@ -101,10 +104,10 @@ class IncrementalDonationLoader:
         entries: list[tuple[str, str, str, str]] = []
         staged: dict[str, list[str]] = {}
         new: dict[str, DataFrame] = {}
-        for name, df in batch.items():
-            if name not in RAW_COLUMNS or name in self.static:
-                continue
-            version, path = self.store.stage(f"raw/{name}", conform(df, name))
+        names = [n for n in batch if n in RAW_COLUMNS and n not in self.static]
+        with ThreadPoolExecutor(max_workers=RAW_WRITERS) as pool:
+            written = list(pool.map(lambda n: self.store.stage(f"raw/{n}", conform(batch[n], n)), names))
+        for name, (version, path) in zip(names, written):
             entries.append(("raw", name, version, path))
             staged[name] = [path]
             new[name] = self.spark.read.parquet(path)
