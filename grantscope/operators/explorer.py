@@ -40,7 +40,9 @@ def ingest_deposits(
     scientific-notation ``value_wei`` in the short layout.
     """
     aliases = DEPOSIT_METHOD_ALIASES if aliases is None else aliases
-    named = normalize_methods(wrapper_txs, aliases).where(F.col("method") == F.lit(method))
+    accepted = [method] + [raw for raw, name in aliases.items() if name == method]
+    # Filter on the raw values first so the predicate reaches the Parquet scan.
+    named = normalize_methods(wrapper_txs.where(F.col("method").isin(accepted)), aliases)
     typed = named.select(
         F.col("chain_id").alias("origin_chain"),
         F.lower("txhash").alias("tx_hash"),
