@@ -36,6 +36,11 @@ def _workload(spark: SparkSession, tables_dir: str) -> DonationWorkload:
     return DonationWorkload(spark, tables_dir)
 
 
+def _amount_stats(w: DonationWorkload) -> DataFrame:
+    """Per-scope, per-entity and per-origin amount statistics, computed once per raw folder and application."""
+    return w.shared_table("amount_stats", lambda: reports.amount_stats(w.scoped))
+
+
 def _store(spark: SparkSession) -> VersionedStore:
     return VersionedStore(spark, output_root(spark))
 
@@ -171,7 +176,7 @@ def donation_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def donation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fourteen headline metrics per donation table."""
-    return reports.donation_summary(spark, _workload(spark, tables_dir).scoped)
+    return reports.donation_summary(spark, _amount_stats(_workload(spark, tables_dir)))
 
 
 def donation_summary_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,22 +186,23 @@ def donation_summary_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def donor_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scope and donor: donations, total, mean and median in ETH."""
-    return reports.donor_amount_stats(_workload(spark, tables_dir).scoped)
+    return reports.donor_amount_stats(_amount_stats(_workload(spark, tables_dir)))
 
 
 def recipient_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scope and recipient: donations, distinct donors, total, mean and median in ETH."""
-    return reports.recipient_amount_stats(_workload(spark, tables_dir).scoped)
+    w = _workload(spark, tables_dir)
+    return reports.recipient_amount_stats(w.scoped, _amount_stats(w))
 
 
 def typical_entity_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of per-entity means and median of per-entity medians."""
-    return reports.typical_entity_amounts(spark, _workload(spark, tables_dir).scoped)
+    return reports.typical_entity_amounts(spark, _amount_stats(_workload(spark, tables_dir)))
 
 
 def origin_chain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scope and origin chain: count, total, average and median in ETH."""
-    return reports.origin_chain_report(_workload(spark, tables_dir).scoped)
+    return reports.origin_chain_report(_amount_stats(_workload(spark, tables_dir)))
 
 
 def origin_chain_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

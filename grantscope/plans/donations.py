@@ -116,7 +116,7 @@ def with_scopes(donations: DataFrame) -> DataFrame:
 
 
 _MATERIALIZED: dict[tuple, DataFrame] = {}
-_MATERIALIZED_LOCK = threading.Lock()
+_MATERIALIZED_LOCK = threading.RLock()
 
 
 def raw_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
@@ -196,30 +196,38 @@ class DonationWorkload:
     def combined(self) -> DataFrame:
         return combine_donations(self.cross_chain, self.same_chain)
 
-    @cached_property
-    def combined_table(self) -> DataFrame:
-        """The combined table written once to the checkpoint folder.
+    def shared_table(self, name: str, build) -> DataFrame:
+        """``build()`` written once to the checkpoint folder and read back.
 
         Within one application, a folder whose raw files are unchanged (same
-        paths, sizes and modification times) reuses the table already written,
-        so a series of reports builds the donations once.
+        paths, sizes and modification times) reuses the table already written
+        under ``name``, so a series of reports builds each shared table once.
         """
         if self.tables_dir is None:
-            return materialize(self.combined)
-        key = (self.spark.sparkContext.applicationId, self.tables_dir, raw_fingerprint(self.spark, self.tables_dir))
+            return materialize(build())
+        key = (
+            self.spark.sparkContext.applicationId,
+            self.tables_dir,
+            name,
+            raw_fingerprint(self.spark, self.tables_dir),
+        )
         with _MATERIALIZED_LOCK:
             table = _MATERIALIZED.get(key)
             if table is None:
-                table = materialize(self.combined)
+                table = materialize(build())
                 _MATERIALIZED[key] = table
         return table
 
+    @cached_property
+    def combined_table(self) -> DataFrame:
+        """The combined table written once to the checkpoint folder (see :meth:`shared_table`)."""
+        return self.shared_table("combined", lambda: self.combined)
+
     @cached_property
     def scoped(self) -> DataFrame:
         """Scoped rows over the materialized combined table, for reports that read them many times."""
         return with_scopes(self.combined_table)
 
-
     def donations(self, scope: str) -> DataFrame:
         """The donation table of one scope."""
         return {CROSS_CHAIN: self.cross_chain, SAME_CHAIN: self.same_chain, COMBINED: self.combined}[scope]

@@ -14,8 +14,10 @@ Raw rows arrive in batches (any split of each raw table).  Each batch:
 
 A batch already in the ledger is skipped, and a run stopped before step 4
 leaves nothing visible, so reruns and restarts converge on the table a full
-rebuild gives.  New eligible rounds can change any donation and trigger a
-full rebuild.
+rebuild gives.  New eligible rounds only add donations: the attestations and
+calls whose (chain, round) pair they list are rebuilt like any other
+affected donation.  The first batch into an empty store, and a batch about
+as large as the stored table, is a plain build from the accumulated rows.
 """
 
 from __future__ import annotations
@@ -37,12 +39,15 @@ from grantscope.plans.donations import (
     eligible_calls,
     same_chain_from_calls,
 )
+from grantscope.plans.materialize import materialize
 from grantscope.plans.store import VersionedStore
 from grantscope.sources.tables import RAW_COLUMNS, RawFrames, conform
 
 TABLE = "donations/combined"
 RAW_WRITERS = 4
 DEPOSIT_KEY = ["origin_chain", "tx_hash"]
+# A batch with at least this many attestation and pool-call rows per stored donation is rebuilt in full.
+REBUILD_SHARE = 0.25
 
 
 class PendingBatch:
@@ -112,9 +117,9 @@ class IncrementalDonationLoader:
             staged[name] = [path]
             new[name] = self.spark.read.parquet(path)
         work = DonationWorkload(self.spark, raw=self._accumulated(staged))
-        old = self.table()
-        if "grant_rounds" in new:
-            merged, removed, added = work.combined, old, work.combined
+        old = self.store.read(TABLE)
+        if old is None or self._rebuild_is_cheaper(new, old):
+            merged, removed, added = work.combined, old if old is not None else self.table(), work.combined
         else:
             merged, removed, added = self._merge(work, RawFrames(self.spark, dict(new)), old)
         version, path = self.store.stage(TABLE, merged.select(DONATION_COLUMNS))
@@ -122,6 +127,20 @@ class IncrementalDonationLoader:
         entries.append(("batch", batch_id, version, path))
         return PendingBatch(self.store, entries, removed.select(DONATION_COLUMNS), added.select(DONATION_COLUMNS))
 
+    def _rebuild_is_cheaper(self, new: dict[str, DataFrame], old: DataFrame) -> bool:
+        """Whether the batch's donation sources are at least ``REBUILD_SHARE`` of the stored table.
+
+        A merge finds and rebuilds the affected donations and rewrites the
+        rest; when a batch touches a large share of the table, building every
+        donation from the accumulated raw rows costs less.  Both give the same
+        table.  Counts of stored Parquet files are cheap jobs.
+        """
+        sources = [new[n] for n in ("attestations", "pool_calls") if n in new]
+        if not sources:
+            return False
+        incoming = sum(df.count() for df in sources)
+        return incoming >= REBUILD_SHARE * max(old.count(), 1)
+
     def load(self, batch_id: str, batch: dict[str, DataFrame]) -> DataFrame:
         """Merge one batch (skipped if already processed) and return the stored table."""
         pending = self.prepare(batch_id, batch)
@@ -146,13 +165,27 @@ class IncrementalDonationLoader:
             .select(F.col("fill_tx_hash").alias("tx_hash"))
         )
         after = work.attestations.valid.join(fills, "tx_hash", "left_semi").select("uid")
-        affected_uids = new.attestations.select("uid").unionByName(before).unionByName(after).distinct()
+        # Eligible pairs the batch lists; pairs already listed change nothing but are cheap to redo.
+        new_rounds = new.grant_rounds.select("chain_id", "round_id").distinct()
+        in_new_rounds = work.attestations.valid.join(
+            new_rounds.withColumnRenamed("chain_id", "destination_chain"), ["destination_chain", "round_id"], "left_semi"
+        ).select("uid")
+        affected_uids = (
+            new.attestations.select("uid").unionByName(before).unionByName(after).unionByName(in_new_rounds).distinct()
+        )
+        calls_in_new_rounds = calls.decode_calldata_rounds(work.raw.call_inputs).join(
+            new_rounds, ["chain_id", "round_id"], "left_semi"
+        )
         call_keys = (
             new.pool_calls.select(F.col("chain_id").alias("origin_chain"), F.lower("txhash").alias("tx_hash"))
             .unionByName(new.call_inputs.select(F.col("chain_id").alias("origin_chain"), F.lower("tx_hash").alias("tx_hash")))
             .unionByName(new.call_receipts.select(F.col("chain_id").alias("origin_chain"), F.lower("tx_hash").alias("tx_hash")))
+            .unionByName(calls_in_new_rounds.select(F.col("chain_id").alias("origin_chain"), F.lower("tx_hash").alias("tx_hash")))
             .distinct()
         )
+        # Both key sets feed several branches below; writing them once keeps their plans from running repeatedly.
+        affected_uids = materialize(affected_uids)
+        call_keys = materialize(call_keys)
 
         attestations = work.attestations.valid.join(affected_uids, "uid", "left_semi")
         eligible = matching.filter_eligible(attestations, work.raw.grant_rounds, "destination_chain")

@@ -31,47 +31,21 @@ def scope_frame(spark: SparkSession, extra: dict[str, list[str]] | None = None)
     return spark.createDataFrame([(s, v) for s in SCOPES for v in values], f"scope string, {name} string")
 
 
-def entity_amount_stats(scoped: DataFrame, key: str) -> DataFrame:
-    """Per scope and non-null ``key``: donations, total, mean and exact median amount in ETH."""
-    rows = scoped.where(F.col(key).isNotNull())
-    sums = rows.groupBy("scope", key).agg(
-        F.count(F.lit(1)).alias("donations"),
-        F.count("amount").alias("_amounts"),
-        F.sum("amount").alias("_total_wei"),
-    )
-    medians = group_median(rows, ["scope", key], "amount", "_median_wei")
-    joined = sums.join(medians, ["scope", key], "left")
-    return joined.select(
-        "scope",
-        key,
-        "donations",
-        wei_to_eth(F.col("_total_wei")).alias("total_amount"),
-        F.try_divide(wei_to_eth(F.col("_total_wei")), F.col("_amounts")).alias("mean_amount"),
-        wei_to_eth(F.col("_median_wei")).alias("median_amount"),
-    )
-
-
-def donor_amount_stats(scoped: DataFrame) -> DataFrame:
-    return entity_amount_stats(scoped, "donor")
-
-
-def recipient_amount_stats(scoped: DataFrame) -> DataFrame:
-    stats = entity_amount_stats(scoped, "recipient_id")
-    donors = (
-        scoped.where(F.col("recipient_id").isNotNull())
-        .groupBy("scope", "recipient_id")
-        .agg(F.count_distinct("donor").alias("unique_donors"))
-    )
-    return stats.join(donors, ["scope", "recipient_id"]).select(
-        "scope", "recipient_id", "donations", "unique_donors", "total_amount", "mean_amount", "median_amount"
-    )
-
+def entity_levels(scoped: DataFrame, with_scope_level: bool = False, with_origin_level: bool = False) -> DataFrame:
+    """Amount rows tagged by ``level`` and the group ``key`` within it.
 
-def entity_levels(scoped: DataFrame, with_scope_level: bool = False) -> DataFrame:
-    """Amount rows tagged by ``level`` ('donor', 'recipient' and optionally 'all') and the entity ``key``."""
+    Levels: 'donor' and 'recipient' (non-null entity), optionally 'all' (one
+    group per scope, key '') and 'origin' (non-null origin chain as text).
+    """
     parts = []
     if with_scope_level:
         parts.append(scoped.select(F.lit("all").alias("level"), "scope", F.lit("").alias("key"), "amount"))
+    if with_origin_level:
+        parts.append(
+            scoped.where(F.col("origin_chain").isNotNull()).select(
+                F.lit("origin").alias("level"), "scope", F.col("origin_chain").cast("string").alias("key"), "amount"
+            )
+        )
     for entity, col in ENTITIES.items():
         parts.append(
             scoped.where(F.col(col).isNotNull()).select(F.lit(entity).alias("level"), "scope", F.col(col).alias("key"), "amount")
@@ -83,25 +57,59 @@ def entity_levels(scoped: DataFrame, with_scope_level: bool = False) -> DataFram
 
 
 def level_stats(levels: DataFrame) -> DataFrame:
-    """Per (level, scope, key): rows, total and mean in ETH, and exact median in ETH, in one quantile pass."""
+    """Per (level, scope, key): rows, non-null amounts, total and mean in ETH, and exact median in ETH, in one quantile pass."""
     keys = ["level", "scope", "key"]
     sums = levels.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("donations"), F.count("amount").alias("_amounts"), F.sum("amount").alias("_total_wei")
+        F.count(F.lit(1)).alias("donations"), F.count("amount").alias("amounts"), F.sum("amount").alias("_total_wei")
     )
     medians = group_median(levels, keys, "amount", "_median_wei")
     return sums.join(medians, keys, "left").select(
         *keys,
         "donations",
+        "amounts",
         "_total_wei",
         wei_to_eth(F.col("_total_wei")).alias("total_amount"),
-        F.try_divide(wei_to_eth(F.col("_total_wei")), F.col("_amounts")).alias("mean_amount"),
+        F.try_divide(wei_to_eth(F.col("_total_wei")), F.col("amounts")).alias("mean_amount"),
         wei_to_eth(F.col("_median_wei")).alias("median_amount"),
     )
 
 
+def amount_stats(scoped: DataFrame) -> DataFrame:
+    """Group statistics behind the summary, entity and origin-chain reports, from one exact-median pass.
+
+    One row per scope ('all'), per scope and donor, per scope and recipient
+    and per scope and origin chain ('origin').  The table is small next to
+    the donations (one row per entity), so writing it once lets every report
+    that needs medians read it instead of sorting amounts again.
+    """
+    return level_stats(entity_levels(scoped, with_scope_level=True, with_origin_level=True))
+
+
+def entity_amount_stats(stats: DataFrame, level: str, key: str) -> DataFrame:
+    """Per scope and non-null ``key``: donations, total, mean and exact median amount in ETH."""
+    return stats.where(F.col("level") == F.lit(level)).select(
+        "scope", F.col("key").alias(key), "donations", "total_amount", "mean_amount", "median_amount"
+    )
+
+
+def donor_amount_stats(stats: DataFrame) -> DataFrame:
+    return entity_amount_stats(stats, "donor", "donor")
+
+
+def recipient_amount_stats(scoped: DataFrame, stats: DataFrame) -> DataFrame:
+    donors = (
+        scoped.where(F.col("recipient_id").isNotNull())
+        .groupBy("scope", "recipient_id")
+        .agg(F.count_distinct("donor").alias("unique_donors"))
+    )
+    return entity_amount_stats(stats, "recipient", "recipient_id").join(donors, ["scope", "recipient_id"]).select(
+        "scope", "recipient_id", "donations", "unique_donors", "total_amount", "mean_amount", "median_amount"
+    )
+
+
 def typical_by_level(stats: DataFrame) -> DataFrame:
     """Per (level, scope) of entity stats: groups, mean of means, median of medians, top entity and its count."""
-    entities = stats.where(F.col("level") != F.lit("all"))
+    entities = stats.where(F.col("level").isin(*ENTITIES))
     agg = entities.groupBy("level", "scope").agg(
         F.count(F.lit(1)).alias("groups"),
         F.avg("mean_amount").alias("mean_of_means"),
@@ -119,9 +127,9 @@ def typical_by_level(stats: DataFrame) -> DataFrame:
     )
 
 
-def typical_entity_amounts(spark: SparkSession, scoped: DataFrame) -> DataFrame:
+def typical_entity_amounts(spark: SparkSession, stats: DataFrame) -> DataFrame:
     """Unweighted mean of per-entity means and median of per-entity medians, per scope and entity."""
-    typical = typical_by_level(level_stats(entity_levels(scoped))).withColumnRenamed("level", "entity")
+    typical = typical_by_level(stats).withColumnRenamed("level", "entity")
     frame = scope_frame(spark, {"entity": list(ENTITIES)})
     return frame.join(typical, ["scope", "entity"], "left").select(
         "scope",
@@ -143,13 +151,12 @@ _ETH_METRICS = {
 }
 
 
-def donation_summary(spark: SparkSession, scoped: DataFrame) -> DataFrame:
+def donation_summary(spark: SparkSession, stats: DataFrame) -> DataFrame:
     """Fourteen headline metrics per scope; an empty scope gives zero counts and total, nulls elsewhere.
 
-    Scope totals, per-donor and per-recipient stats come from one tagged
-    union and one exact-median pass; medians of medians from a second.
+    Scope totals and per-entity stats come from the :func:`amount_stats`
+    table; medians of the entity medians take a second, small pass.
     """
-    stats = level_stats(entity_levels(scoped, with_scope_level=True))
     totals = stats.where(F.col("level") == F.lit("all")).select(
         "scope", F.col("donations").alias("total_donations"), "_total_wei", F.col("median_amount").alias("_median")
     )
@@ -203,26 +210,18 @@ def donation_summary_long(summary: DataFrame) -> DataFrame:
     )
 
 
-def origin_chain_report(scoped: DataFrame) -> DataFrame:
+def origin_chain_report(stats: DataFrame) -> DataFrame:
     """Per scope and origin chain: count of amounts, total, average and median in ETH, rounded to 6 places."""
-    rows = scoped.where(F.col("origin_chain").isNotNull())
-    sums = rows.groupBy("scope", "origin_chain").agg(
-        F.count("amount").alias("transaction_count"), F.sum("amount").alias("_total_wei")
-    )
-    medians = group_median(rows, ["scope", "origin_chain"], "amount", "_median_wei")
+    rows = stats.where(F.col("level") == F.lit("origin"))
     total = wei_to_eth(F.col("_total_wei"))
-    return (
-        sums.join(medians, ["scope", "origin_chain"], "left")
-        .select(
-            "scope",
-            "origin_chain",
-            "transaction_count",
-            F.bround(total, ETH_PLACES).alias("total_amount"),
-            F.bround(F.try_divide(total, F.col("transaction_count")), ETH_PLACES).alias("average_amount"),
-            F.bround(wei_to_eth(F.col("_median_wei")), ETH_PLACES).alias("median_amount"),
-        )
-        .orderBy("scope", "origin_chain")
-    )
+    return rows.select(
+        "scope",
+        F.col("key").cast("bigint").alias("origin_chain"),
+        F.col("amounts").alias("transaction_count"),
+        F.bround(total, ETH_PLACES).alias("total_amount"),
+        F.bround(F.try_divide(total, F.col("amounts")), ETH_PLACES).alias("average_amount"),
+        F.bround(F.col("median_amount"), ETH_PLACES).alias("median_amount"),
+    ).orderBy("scope", "origin_chain")
 
 
 def origin_chain_shares(report: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 The combined table is written once and read back; the per-route tables and
 all reports are computed from that stored copy, so the raw inputs are
-decoded and joined exactly once per run.
+decoded and joined exactly once per run.  The amount statistics behind every
+median are computed once, and reports that only reshape another report read
+that report's stored output.
 """
 
 from __future__ import annotations
@@ -16,33 +18,36 @@ from pyspark.sql import functions as F
 from grantscope.plans import audits, reports
 from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, DonationWorkload, with_scopes
 from grantscope.plans.export import label_chains
+from grantscope.plans.materialize import materialize
 from grantscope.plans.store import VersionedStore
 
-REPORT_WRITERS = 4
+REPORT_WRITERS = 8
 
 
-def report_builders(w: DonationWorkload, combined: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every report, as a thunk over the stored combined table."""
+def report_builders(w: DonationWorkload, combined: DataFrame, stats: Callable[[], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Every report that reads the donations or the amount statistics, as a thunk, longest jobs first.
+
+    ``stats()`` returns the written amount statistics, waiting for them if needed.
+    """
     spark, labels, rounds = w.spark, w.raw.chain_labels, w.raw.grant_rounds
     scoped = with_scopes(combined)
     edges = reports.chain_flow_edges(combined)
     nodes = reports.flow_graph_nodes(edges, labels)
-    summary = reports.donation_summary(spark, scoped)
-    origin = reports.origin_chain_report(scoped)
     return {
-        "donation_summary": lambda: summary,
-        "donation_summary_long": lambda: reports.donation_summary_long(summary),
-        "origin_chain_report": lambda: origin,
-        "origin_chain_shares": lambda: reports.origin_chain_shares(origin),
+        "unmatched_attestations": lambda: audits.unmatched_attestations(w.fill_matches),
+        "unmatched_deposits": lambda: audits.unmatched_deposits(w.corrected_deposits, w.attestations.valid),
+        "call_fetch_gaps": lambda: audits.call_fetch_gaps(w.traced_calls),
+        "donation_summary": lambda: reports.donation_summary(spark, stats()),
+        "typical_entity_amounts": lambda: reports.typical_entity_amounts(spark, stats()),
+        "recipient_amount_stats": lambda: reports.recipient_amount_stats(scoped, stats()),
+        "donor_amount_stats": lambda: reports.donor_amount_stats(stats()),
+        "origin_chain_report": lambda: reports.origin_chain_report(stats()),
+        "amount_histogram": lambda: reports.amount_histogram(scoped),
         "round_report": lambda: reports.round_report(scoped),
         "donation_distribution": lambda: reports.donation_distribution(scoped),
         "top_donors": lambda: reports.top_entities(scoped, "donor"),
         "top_recipients": lambda: reports.top_entities(scoped, "recipient_id"),
         "donation_preview": lambda: reports.donation_preview(scoped),
-        "amount_histogram": lambda: reports.amount_histogram(scoped),
-        "donor_amount_stats": lambda: reports.donor_amount_stats(scoped),
-        "recipient_amount_stats": lambda: reports.recipient_amount_stats(scoped),
-        "typical_entity_amounts": lambda: reports.typical_entity_amounts(spark, scoped),
         "chain_flow_edges": lambda: edges,
         "flow_graph_nodes": lambda: nodes,
         "flow_graph_links": lambda: reports.flow_graph_links(edges, nodes, labels),
@@ -51,39 +56,49 @@ def report_builders(w: DonationWorkload, combined: DataFrame) -> dict[str, Calla
         "token_breakdown": lambda: reports.token_breakdown(combined),
         "origin_round_matrix": lambda: reports.origin_round_matrix(combined),
         "donor_route_overlap": lambda: reports.donor_route_overlap(combined),
-        "unmatched_attestations": lambda: audits.unmatched_attestations(w.fill_matches),
-        "unmatched_deposits": lambda: audits.unmatched_deposits(w.corrected_deposits, w.attestations.valid),
-        "call_fetch_gaps": lambda: audits.call_fetch_gaps(w.traced_calls),
     }
 
 
-def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame:
-    """Build and store the donation tables, quarantines and reports; return ``(output, rows, path)``."""
-    staged: dict[str, tuple[str, str]] = {}
+# Reports reshaped from another report's stored output: (report, the report it reads, reshaping).
+DERIVED_REPORTS: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
+    ("donation_summary_long", "donation_summary", reports.donation_summary_long),
+    ("origin_chain_shares", "origin_chain_report", reports.origin_chain_shares),
+]
 
-    def stage(name: str, df: DataFrame) -> str:
-        staged[name] = store.stage(name, df)
-        return staged[name][1]
 
-    combined = store.spark.read.parquet(stage("donations/combined", w.combined_table))
-    stage("donations/cross_chain", combined.where(F.col("route") == CROSS_CHAIN))
-    stage("donations/same_chain", combined.where(F.col("route") == SAME_CHAIN))
-    stage("donations/combined_labelled", label_chains(combined, w.raw.chain_labels))
-    stage("quarantine/attestations", w.attestations.quarantine)
-    stage("quarantine/allocation_logs", w.call_quarantine.drop("logs"))
-    # Reports are small independent jobs; submitting several at once keeps the cluster busy.
-    builders = report_builders(w, combined)
+def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame:
+    """Build and store the donation tables, quarantines and reports; return ``(output, rows, path)``.
+
+    After the combined table is written, every other output is an independent
+    job; they are submitted together (the amount statistics first, since five
+    reports wait for them) so the cluster runs several at once.
+    """
+    spark = store.spark
+    staged: dict[str, tuple[str, str]] = {}
+    staged["donations/combined"] = store.stage("donations/combined", w.combined_table)
+    combined = spark.read.parquet(staged["donations/combined"][1])
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        futures = {pool.submit(store.stage, f"reports/{name}", build()): name for name, build in builders.items()}
-        for future, name in futures.items():
-            staged[f"reports/{name}"] = future.result()
+        stats_job = pool.submit(materialize, reports.amount_stats(with_scopes(combined)))
+        outputs = {
+            "donations/cross_chain": lambda: combined.where(F.col("route") == CROSS_CHAIN),
+            "donations/same_chain": lambda: combined.where(F.col("route") == SAME_CHAIN),
+            "donations/combined_labelled": lambda: label_chains(combined, w.raw.chain_labels),
+            "quarantine/attestations": lambda: w.attestations.quarantine,
+            "quarantine/allocation_logs": lambda: w.call_quarantine.drop("logs"),
+        }
+        for name, build in report_builders(w, combined, stats_job.result).items():
+            outputs[f"reports/{name}"] = build
+        futures = {name: pool.submit(lambda n, b: store.stage(n, b()), name, build) for name, build in outputs.items()}
+        for name, future in futures.items():
+            staged[name] = future.result()
+    for name, source, reshape in DERIVED_REPORTS:
+        staged[f"reports/{name}"] = store.stage(f"reports/{name}", reshape(spark.read.parquet(staged[f"reports/{source}"][1])))
     # The whole run becomes visible at once: one ledger append names every output.
     store.commit([("table", name, version, path) for name, (version, path) in staged.items()])
-    written = {name: path for name, (_, path) in staged.items()}
     counts = [
-        store.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("output"), "rows", F.lit(path).alias("path"))
-        for name, path in written.items()
+        for name, (_, path) in staged.items()
     ]
     out = counts[0]
     for part in counts[1:]:
