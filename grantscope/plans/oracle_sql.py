@@ -384,6 +384,83 @@ SELECT scope, recipient_id, count(*) AS donations, count(DISTINCT donor) AS uniq
   median(amount::DOUBLE) / 1e18 AS median_amount
 FROM scoped WHERE recipient_id IS NOT NULL GROUP BY scope, recipient_id"""
 
+_TRIMMED = "regexp_replace(regexp_replace(printf('%.2f', {x}), '(\\.\\d*?)0+$', '\\1'), '\\.$', '') || '%'"
+
+ORIGIN_CHAIN_SHARES = _with(*_ALL) + f"""
+, report AS (
+  SELECT origin_chain, count(amount) AS transaction_count,
+    round_even(sum(amount)::DOUBLE / 1e18, 6) AS total_amount,
+    round_even(sum(amount)::DOUBLE / 1e18 / count(amount), 6) AS average_amount,
+    round_even(median(amount::DOUBLE) / 1e18, 6) AS median_amount
+  FROM combined WHERE origin_chain IS NOT NULL GROUP BY origin_chain),
+shares AS (
+  SELECT *,
+    round_even(100.0 * transaction_count / nullif(sum(transaction_count) OVER (), 0), 2) AS transactions_pct,
+    round_even(100.0 * total_amount / nullif(sum(total_amount) OVER (), 0), 2) AS amount_pct
+  FROM report)
+SELECT *, {_TRIMMED.format(x="transactions_pct")} AS transactions_label,
+  {_TRIMMED.format(x="amount_pct")} AS amount_label
+FROM shares"""
+
+DONATION_DISTRIBUTION = _with(*_ALL) + """
+, pairs AS (
+  SELECT scope, 'origin_chain' AS dimension, origin_chain AS value FROM scoped
+  UNION ALL SELECT scope, 'destination_chain', destination_chain FROM scoped
+  UNION ALL SELECT scope, 'round_id', round_id FROM scoped)
+SELECT *, printf('%.1f%%', round_even(share, 1)) AS label FROM (
+  SELECT scope, dimension, value, count(*) AS count,
+    100.0 * count(*) / sum(count(*)) OVER (PARTITION BY scope, dimension) AS share
+  FROM pairs WHERE value IS NOT NULL GROUP BY scope, dimension, value)"""
+
+TOKEN_BREAKDOWN = _with(*_ALL) + """
+SELECT route, token, count(*) AS donations, sum(amount)::DECIMAL(38,0) AS total_amount_raw,
+  count(DISTINCT donor) AS unique_donors
+FROM combined GROUP BY route, token"""
+
+ORIGIN_ROUND_MATRIX = _with(*_ALL) + """
+SELECT origin_chain, round_id, count(*) AS count, sum(amount)::DOUBLE / 1e18 AS amount_eth,
+  100.0 * count(*) / sum(count(*)) OVER (PARTITION BY round_id) AS round_share
+FROM combined WHERE origin_chain IS NOT NULL GROUP BY origin_chain, round_id"""
+
+DISTINCT_CHAINS = _with(*_ALL) + """
+, sides AS (
+  SELECT origin_chain AS chain_id, 1 AS o, 0 AS d FROM combined
+  UNION ALL SELECT destination_chain, 0, 1 FROM combined)
+SELECT s.chain_id, l.name, l.color, sum(s.o)::BIGINT AS as_origin, sum(s.d)::BIGINT AS as_destination
+FROM sides s LEFT JOIN chain_labels l ON l.chain_id = s.chain_id
+WHERE s.chain_id IS NOT NULL GROUP BY s.chain_id, l.name, l.color"""
+
+DONOR_ROUTE_OVERLAP = _with(*_ALL) + """
+SELECT donor,
+  CASE WHEN cross_chain_count > 0 AND same_chain_count > 0 THEN 'both'
+       WHEN cross_chain_count > 0 THEN 'cross_chain' ELSE 'same_chain' END AS routes,
+  cross_chain_count, same_chain_count, cross_chain_eth, same_chain_eth
+FROM (
+  SELECT donor,
+    count(*) FILTER (WHERE route = 'cross_chain') AS cross_chain_count,
+    count(*) FILTER (WHERE route = 'same_chain') AS same_chain_count,
+    coalesce(sum(amount) FILTER (WHERE route = 'cross_chain')::DOUBLE / 1e18, 0.0) AS cross_chain_eth,
+    coalesce(sum(amount) FILTER (WHERE route = 'same_chain')::DOUBLE / 1e18, 0.0) AS same_chain_eth
+  FROM combined WHERE donor IS NOT NULL GROUP BY donor)"""
+
+ROUND_TOTALS_BY_CHAIN = _with(*_ALL) + """
+SELECT t.destination_chain, t.round_id, g.name, t.donations, t.cross_chain, t.same_chain, t.unique_donors,
+  t.unique_recipients, t.total_amount_wei::DECIMAL(38,0) AS total_amount_wei, t.total_amount_wei::DOUBLE / 1e18 AS total_eth
+FROM (
+  SELECT destination_chain, round_id, count(*) AS donations,
+    count(*) FILTER (WHERE route = 'cross_chain') AS cross_chain,
+    count(*) FILTER (WHERE route = 'same_chain') AS same_chain,
+    count(DISTINCT donor) AS unique_donors, count(DISTINCT recipient_id) AS unique_recipients,
+    sum(amount) AS total_amount_wei
+  FROM combined GROUP BY destination_chain, round_id) t
+LEFT JOIN (SELECT chain_id, round_id, min(name) AS name FROM grant_rounds GROUP BY chain_id, round_id) g
+  ON g.chain_id = t.destination_chain AND g.round_id = t.round_id"""
+
+DUPLICATE_FILL_HASHES = _with(DEPOSITS, ANSWERS, ENRICHED, CORRECTED) + """
+SELECT fill_tx_hash, count(*) AS deposits, list_sort(list(tx_hash)) AS deposit_hashes,
+  list_sort(list(DISTINCT origin_chain)) AS origin_chains
+FROM corrected WHERE fill_tx_hash IS NOT NULL GROUP BY fill_tx_hash HAVING count(*) >= 2"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -408,6 +485,14 @@ ORACLES = {
     "donation_summary": DONATION_SUMMARY,
     "typical_entity_amounts": TYPICAL_ENTITY_AMOUNTS,
     "recipient_amount_stats": RECIPIENT_AMOUNT_STATS,
+    "origin_chain_shares": ORIGIN_CHAIN_SHARES,
+    "donation_distribution": DONATION_DISTRIBUTION,
+    "token_breakdown": TOKEN_BREAKDOWN,
+    "origin_round_matrix": ORIGIN_ROUND_MATRIX,
+    "distinct_chains": DISTINCT_CHAINS,
+    "donor_route_overlap": DONOR_ROUTE_OVERLAP,
+    "round_totals_by_chain": ROUND_TOTALS_BY_CHAIN,
+    "duplicate_fill_hashes": DUPLICATE_FILL_HASHES,
 }
 
 
