@@ -461,6 +461,60 @@ SELECT fill_tx_hash, count(*) AS deposits, list_sort(list(tx_hash)) AS deposit_h
   list_sort(list(DISTINCT origin_chain)) AS origin_chains
 FROM corrected WHERE fill_tx_hash IS NOT NULL GROUP BY fill_tx_hash HAVING count(*) >= 2"""
 
+def _calldata_round(input_expr: str) -> str:
+    """Word 0 of lower-case calldata as BIGINT, null unless the input is hex with a ``bytes`` argument that fits."""
+    return (
+        f"CASE WHEN regexp_full_match({input_expr}, '0x[0-9a-f]*') AND length({input_expr}) - 10 >= 192 "
+        f"AND ({_uint_word(_word(input_expr, 1, 10))}::DOUBLE + 32 + {_uint_word(_word(input_expr, 2, 10))}::DOUBLE)"
+        f" <= floor((length({input_expr}) - 10) / 2) THEN {_long_word(_word(input_expr, 0, 10))} END"
+    )
+
+
+DECODE_CALLDATA_ROUNDS = f"""
+SELECT chain_id, tx_hash, fetched_at, {_calldata_round("lower(input)")} AS round_id,
+  {_calldata_round("lower(input)")} IS NOT NULL AS decode_ok
+FROM call_inputs"""
+
+_EVENT_DATA = "lower(lg.data)"
+DECODE_ALLOCATION_EVENTS = f"""
+WITH firsts AS (
+  SELECT chain_id, tx_hash, fetched_at,
+    list_min(list_filter(logs, lambda x: lower(x.topics[1]) = '{ALLOCATION_TOPIC}')) AS lg
+  FROM call_receipts
+),
+flagged AS (
+  SELECT *, lg IS NOT NULL AS has_log,
+    coalesce(regexp_full_match(lower(lg.topics[2]), '0x[0-9a-f]{{40,}}')
+      AND regexp_full_match({_EVENT_DATA}, '0x[0-9a-f]{{256,}}')
+      AND {_uint_word(_word(_EVENT_DATA, 0))} IS NOT NULL, false) AS decode_ok
+  FROM firsts
+)
+SELECT chain_id, tx_hash, fetched_at, has_log,
+  CASE WHEN decode_ok THEN '0x' || right(lower(lg.topics[2]), 40) END AS recipient_id,
+  CASE WHEN decode_ok THEN {_uint_word(_word(_EVENT_DATA, 0))} END AS amount,
+  CASE WHEN decode_ok THEN {_addr(_word(_EVENT_DATA, 1))} END AS token,
+  CASE WHEN decode_ok THEN {_addr(_word(_EVENT_DATA, 2))} END AS donor,
+  CASE WHEN decode_ok THEN {_addr(_word(_EVENT_DATA, 3))} END AS origin_address,
+  decode_ok
+FROM flagged"""
+
+UNMATCHED_DEPOSITS = _with(DECODED, INGESTED, DEPOSITS, ANSWERS, ENRICHED, CORRECTED) + """
+SELECT origin_chain, tx_hash, from_address, bridge_status, fill_tx_hash, destination_chain, tx_status, corrected
+FROM corrected d
+WHERE d.fill_tx_hash IS NULL
+   OR NOT EXISTS (SELECT 1 FROM ingested i WHERE i.tx_hash = d.fill_tx_hash)"""
+
+INELIGIBLE_ROUND_COUNTS = _with(DECODED, INGESTED, CALLS) + """
+, dropped AS (
+  SELECT 'cross_chain' AS route, destination_chain AS chain_id, round_id, amount FROM ingested i
+  WHERE NOT EXISTS (SELECT 1 FROM grant_rounds g WHERE g.chain_id = i.destination_chain AND g.round_id = i.round_id)
+  UNION ALL
+  SELECT 'same_chain', origin_chain, round_id, amount FROM calls c
+  WHERE has_log AND decode_ok
+    AND NOT EXISTS (SELECT 1 FROM grant_rounds g WHERE g.chain_id = c.origin_chain AND g.round_id = c.round_id))
+SELECT route, chain_id, round_id, count(*) AS rows, sum(amount)::DECIMAL(38,0) AS amount_wei
+FROM dropped GROUP BY route, chain_id, round_id"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -493,6 +547,10 @@ ORACLES = {
     "donor_route_overlap": DONOR_ROUTE_OVERLAP,
     "round_totals_by_chain": ROUND_TOTALS_BY_CHAIN,
     "duplicate_fill_hashes": DUPLICATE_FILL_HASHES,
+    "decode_calldata_rounds": DECODE_CALLDATA_ROUNDS,
+    "decode_allocation_events": DECODE_ALLOCATION_EVENTS,
+    "unmatched_deposits": UNMATCHED_DEPOSITS,
+    "ineligible_round_counts": INELIGIBLE_ROUND_COUNTS,
 }
 
 
