@@ -119,10 +119,14 @@ class IncrementalDonationLoader:
         work = DonationWorkload(self.spark, raw=self._accumulated(staged))
         old = self.store.read(TABLE)
         if old is None or self._rebuild_is_cheaper(new, old):
-            merged, removed, added = work.combined, old if old is not None else self.table(), work.combined
+            merged = added = work.combined
+            removed = old if old is not None else self.table()
         else:
             merged, removed, added = self._merge(work, RawFrames(self.spark, dict(new)), old)
         version, path = self.store.stage(TABLE, merged.select(DONATION_COLUMNS))
+        if added is merged:
+            # A full build: what the batch adds is the table just written, not a second build.
+            added = self.spark.read.parquet(path)
         entries.append(("table", TABLE, version, path))
         entries.append(("batch", batch_id, version, path))
         return PendingBatch(self.store, entries, removed.select(DONATION_COLUMNS), added.select(DONATION_COLUMNS))
@@ -202,6 +206,7 @@ class IncrementalDonationLoader:
             old_cross.join(affected_uids, "uid", "left_semi"),
             old_same.join(call_ids, ["origin_chain", "tx_hash_origin"], "left_semi"),
         )
-        added = combine_donations(cross, same)
-        merged = combine_donations(kept_cross.unionByName(cross), kept_same.unionByName(same))
+        # The rebuilt donations are written once and feed both the new table and the batch's delta.
+        added = materialize(combine_donations(cross, same))
+        merged = combine_donations(kept_cross, kept_same).unionByName(added)
         return merged, removed, added
