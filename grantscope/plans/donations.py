@@ -167,7 +167,8 @@ class DonationWorkload:
 
     @cached_property
     def fill_matches(self) -> DataFrame:
-        return matching.match_fills(self.eligible_attestations, self.corrected_deposits)
+        """Eligible attestations paired with their deposits; shared by the cross-chain table and its audits."""
+        return self._shared_join("fill_matches", lambda: matching.match_fills(self.eligible_attestations, self.corrected_deposits))
 
     @cached_property
     def cross_chain(self) -> DataFrame:
@@ -180,7 +181,8 @@ class DonationWorkload:
 
     @cached_property
     def traced_calls(self) -> DataFrame:
-        return calls.trace_calls(self.allocations, self.raw.call_inputs, self.raw.call_receipts)
+        """Allocations with their latest input, receipt and decoded event; shared by the same-chain table and its audits."""
+        return self._shared_join("traced_calls", lambda: calls.trace_calls(self.allocations, self.raw.call_inputs, self.raw.call_receipts))
 
     @cached_property
     def call_quarantine(self) -> DataFrame:
@@ -218,6 +220,10 @@ class DonationWorkload:
                 _MATERIALIZED[key] = table
         return table
 
+    def _shared_join(self, name: str, build) -> DataFrame:
+        """A join result many reports read: written once for a folder of raw tables, a plain plan otherwise."""
+        return build() if self.tables_dir is None else self.shared_table(name, build)
+
     @cached_property
     def combined_table(self) -> DataFrame:
         """The combined table written once to the checkpoint folder (see :meth:`shared_table`)."""
