@@ -6,9 +6,11 @@ collects it (the odd tables are small) and recomputes the report by hand.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from grantscope import jobs
@@ -109,3 +111,77 @@ def test_exported_files_hold_every_row(spark, tables_odd, combined_rows):
     routes = Counter(r["route"] for r in combined_rows)
     got = {r["name"]: r["rows"] for r in jobs.export_donation_files(spark, tables_odd).collect()}
     assert got == {"cross_chain": routes["cross_chain"], "same_chain": routes["same_chain"], "combined": len(combined_rows)}
+
+
+def test_address_spelling_variants_match_raw_values(spark, tables_odd):
+    sources = {
+        "attestations": ["attester", "recipient"],
+        "wrapper_txs": ["from_address", "to_address"],
+        "pool_calls": ["from_address"],
+    }
+    values = []
+    for table, cols in sources.items():
+        data = pq.read_table(f"{tables_odd}/{table}.parquet", columns=cols).to_pydict()
+        for col in cols:
+            values += [v for v in data[col] if v is not None]
+    spellings, occurrences = {}, Counter()
+    for v in values:
+        spellings.setdefault(v.lower(), set()).add(v)
+        occurrences[v.lower()] += 1
+    want = {a: (len(s), occurrences[a]) for a, s in spellings.items() if len(s) >= 2}
+    got = {r["address"]: (r["spellings"], r["occurrences"]) for r in jobs.address_spelling_variants(spark, tables_odd).collect()}
+    assert got == want
+
+
+def test_wallet_groups_match_union_find(spark, tables_odd, combined_rows):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for r in combined_rows:
+        a, b = r["donor"], r["origin_address"]
+        if a is not None and b is not None and a != b:
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for node in parent:
+        members.setdefault(find(node), []).append(node)
+    donations = Counter(r["donor"] for r in combined_rows if r["donor"] is not None)
+    want = {}
+    for nodes in members.values():
+        group = min(nodes)
+        total = sum(donations[n] for n in nodes)
+        for n in nodes:
+            want[n] = (group, len(nodes), total)
+    got = {
+        r["address"]: (r["group_id"], r["group_size"], r["donations"])
+        for r in jobs.linked_wallet_groups(spark, tables_odd).collect()
+    }
+    assert got == want
+
+
+def test_amount_quantiles_are_chain_amounts_near_their_rank(spark, tables_odd, combined_rows):
+    amounts, counts = {}, Counter()
+    for r in combined_rows:
+        if r["origin_chain"] is None:
+            continue
+        counts[r["origin_chain"]] += 1
+        if r["amount"] is not None:
+            amounts.setdefault(r["origin_chain"], []).append(float(r["amount"]) / 1e18)
+    rows = jobs.approx_amount_quantiles(spark, tables_odd).collect()
+    assert {r["origin_chain"] for r in rows} == set(amounts)
+    for r in rows:
+        values = sorted(amounts[r["origin_chain"]])
+        n = len(values)
+        assert r["count"] in (n, counts[r["origin_chain"]])
+        for name, q in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            got = r[name]
+            assert any(math.isclose(got, v, rel_tol=1e-12) for v in values)
+            exact = max(math.ceil(q * n), 1)
+            lo = sum(1 for v in values if v < got and not math.isclose(v, got, rel_tol=1e-12)) + 1
+            hi = sum(1 for v in values if v <= got or math.isclose(v, got, rel_tol=1e-12))
+            assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
