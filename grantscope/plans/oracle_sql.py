@@ -515,6 +515,15 @@ INELIGIBLE_ROUND_COUNTS = _with(DECODED, INGESTED, CALLS) + """
 SELECT route, chain_id, round_id, count(*) AS rows, sum(amount)::DECIMAL(38,0) AS amount_wei
 FROM dropped GROUP BY route, chain_id, round_id"""
 
+ATTACH_CALL_DATA = _with(CALLS) + "SELECT origin_chain, tx_hash, input, receipt_status, logs FROM calls"
+
+_MISSING_FIELDS = ["round_id", "recipient_id", "amount", "token", "donor", "origin_address"]
+AUDIT_MISSING_FIELDS = _with(CALLS) + f"""
+SELECT origin_chain, tx_hash, {", ".join(_MISSING_FIELDS)},
+  list_filter([{", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in _MISSING_FIELDS)}], lambda x: x IS NOT NULL) AS missing
+FROM calls
+WHERE {" OR ".join(f"{f} IS NULL" for f in _MISSING_FIELDS)}"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -551,6 +560,8 @@ ORACLES = {
     "decode_allocation_events": DECODE_ALLOCATION_EVENTS,
     "unmatched_deposits": UNMATCHED_DEPOSITS,
     "ineligible_round_counts": INELIGIBLE_ROUND_COUNTS,
+    "attach_call_data": ATTACH_CALL_DATA,
+    "audit_missing_fields": AUDIT_MISSING_FIELDS,
 }
 
 

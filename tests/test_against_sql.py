@@ -8,13 +8,10 @@ from grantscope import jobs
 from grantscope.plans.oracle_sql import ORACLES
 from tests.compare import assert_same, duck
 
-SKIP_COLUMNS = {"logs"}
-
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["tables_sf001", "tables_odd"])
 def test_query_matches_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, tables)
-    columns = [c for c in df.columns if c not in SKIP_COLUMNS]
-    assert_same(df, duck(tables), ORACLES[name], columns)
+    assert_same(df, duck(tables), ORACLES[name], df.columns)
