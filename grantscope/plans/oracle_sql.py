@@ -524,6 +524,23 @@ SELECT origin_chain, tx_hash, {", ".join(_MISSING_FIELDS)},
 FROM calls
 WHERE {" OR ".join(f"{f} IS NULL" for f in _MISSING_FIELDS)}"""
 
+CORRECTION_AUDIT = _with(DEPOSITS, ANSWERS, ENRICHED, CORRECTED) + """
+SELECT c.origin_chain, c.tx_hash, e.tx_hash IS NOT NULL AS applied,
+  e.bridge_status AS old_bridge_status, e.fill_tx_hash AS old_fill_tx_hash, c.fill_tx_hash AS new_fill_tx_hash,
+  e.tx_hash IS NOT NULL AND (c.bridge_status IS DISTINCT FROM e.bridge_status OR c.message IS DISTINCT FROM e.message
+    OR c.fill_tx_hash IS DISTINCT FROM e.fill_tx_hash OR c.destination_chain IS DISTINCT FROM e.destination_chain) AS changed
+FROM corrections c LEFT JOIN enriched e ON e.origin_chain = c.origin_chain AND e.tx_hash = c.tx_hash"""
+
+BRIDGE_ANSWER_QUALITY = _with(DEPOSITS, ANSWERS, ENRICHED, CORRECTED) + """
+SELECT d.origin_chain,
+  CASE WHEN a.tx_hash IS NULL THEN 'no_answer' WHEN NOT a.answered THEN 'error_' || a.last_http_status
+       WHEN a.fill_tx_hash IS NULL THEN 'no_fill' WHEN a.fill_count > 1 THEN 'multi_fill' ELSE 'filled' END AS outcome,
+  count(*) AS deposits, count(c.tx_hash) AS corrected
+FROM deposits d
+LEFT JOIN answers a ON a.origin_chain = d.origin_chain AND a.tx_hash = d.tx_hash
+LEFT JOIN corrections c ON c.origin_chain = d.origin_chain AND c.tx_hash = d.tx_hash
+GROUP BY ALL"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -562,6 +579,8 @@ ORACLES = {
     "ineligible_round_counts": INELIGIBLE_ROUND_COUNTS,
     "attach_call_data": ATTACH_CALL_DATA,
     "audit_missing_fields": AUDIT_MISSING_FIELDS,
+    "correction_audit": CORRECTION_AUDIT,
+    "bridge_answer_quality": BRIDGE_ANSWER_QUALITY,
 }
 
 
