@@ -541,6 +541,16 @@ LEFT JOIN answers a ON a.origin_chain = d.origin_chain AND a.tx_hash = d.tx_hash
 LEFT JOIN corrections c ON c.origin_chain = d.origin_chain AND c.tx_hash = d.tx_hash
 GROUP BY ALL"""
 
+DECODE_ERROR_REPORT = _with(DECODED, CALLS) + """
+, call_errors AS (
+  SELECT origin_chain AS chain_id, tx_hash, 'log_data' AS reason FROM calls WHERE has_log AND NOT decode_ok
+  UNION ALL SELECT origin_chain, tx_hash, 'calldata' FROM calls WHERE round_id IS NULL)
+SELECT 'attestation' AS source, chain_id, decode_error AS reason, count(DISTINCT uid) AS rows, min(uid) AS first_id
+FROM decoded WHERE decode_error IS NOT NULL GROUP BY chain_id, decode_error
+UNION ALL
+SELECT 'allocation', chain_id, reason, count(DISTINCT tx_hash), min(tx_hash)
+FROM call_errors GROUP BY chain_id, reason"""
+
 ORACLES = {
     "decode_attestation_payloads": DECODE_ATTESTATION_PAYLOADS,
     "ingest_attestations": INGEST_ATTESTATIONS,
@@ -581,6 +591,7 @@ ORACLES = {
     "audit_missing_fields": AUDIT_MISSING_FIELDS,
     "correction_audit": CORRECTION_AUDIT,
     "bridge_answer_quality": BRIDGE_ANSWER_QUALITY,
+    "decode_error_report": DECODE_ERROR_REPORT,
 }
 
 
