@@ -74,14 +74,19 @@ class IngestedAttestations(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest_attestations(attestations: DataFrame) -> IngestedAttestations:
+def distinct_attestations(attestations: DataFrame) -> DataFrame:
+    """One row per ``uid``: re-exported copies share a ``uid`` and are identical."""
+    return attestations.dropDuplicates(["uid"])
+
+
+def ingest_attestations(attestations: DataFrame, deduplicated: bool = False) -> IngestedAttestations:
     """Drop re-exported copies, decode payloads, and split valid rows from a quarantine with reasons.
 
-    Copies share a ``uid`` and are identical, so one row per ``uid`` is kept
-    before decoding.  Addresses and hashes are lower-cased so that case never
-    splits a donor or blocks a join.
+    One row per ``uid`` is kept before decoding (pass ``deduplicated=True``
+    when the input already has that).  Addresses and hashes are lower-cased
+    so that case never splits a donor or blocks a join.
     """
-    distinct = attestations.dropDuplicates(["uid"])
+    distinct = attestations if deduplicated else distinct_attestations(attestations)
     decoded = with_decoded_payload(distinct)
     valid = decoded.where(F.col("decode_error").isNull()).select(
         "uid",

@@ -143,7 +143,15 @@ class DonationWorkload:
     # Cross-chain side.
     @cached_property
     def attestations(self) -> att_ops.IngestedAttestations:
-        return att_ops.ingest_attestations(self.raw.attestations)
+        """Distinct attestations decoded into valid rows and a quarantine.
+
+        For a folder of raw tables the deduplicated rows are written once, so
+        the typed table, the quarantine and the audits share one shuffle.
+        """
+        if self.tables_dir is None:
+            return att_ops.ingest_attestations(self.raw.attestations)
+        distinct = self.shared_table("distinct_attestations", lambda: att_ops.distinct_attestations(self.raw.attestations))
+        return att_ops.ingest_attestations(distinct, deduplicated=True)
 
     @cached_property
     def deposits(self) -> DataFrame:
