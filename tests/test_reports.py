@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantscope import jobs
+from tests.compare import spark_rows
 
 SCOPES = ("cross_chain", "same_chain", "combined")
 
@@ -185,3 +186,21 @@ def test_amount_quantiles_are_chain_amounts_near_their_rank(spark, tables_odd, c
             lo = sum(1 for v in values if v < got and not math.isclose(v, got, rel_tol=1e-12)) + 1
             hi = sum(1 for v in values if v <= got or math.isclose(v, got, rel_tol=1e-12))
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
+
+
+def test_report_run_stores_what_the_standalone_queries_return(spark, tables_odd):
+    written = {r["output"]: (r["rows"], r["path"]) for r in jobs.donation_report_run(spark, tables_odd).collect()}
+    checks = {
+        "donations/combined": jobs.combined_donations,
+        "reports/donation_summary": jobs.donation_summary,
+        "reports/donation_summary_long": jobs.donation_summary_long,
+        "reports/origin_chain_shares": jobs.origin_chain_shares,
+        "reports/typical_entity_amounts": jobs.typical_entity_amounts,
+        "reports/recipient_amount_stats": jobs.recipient_amount_stats,
+    }
+    for name, query in checks.items():
+        want = query(spark, tables_odd)
+        rows, path = written[name]
+        stored = spark.read.parquet(path).select(want.columns)
+        assert rows == want.count()
+        assert spark_rows(stored, want.columns) == spark_rows(want, want.columns), name
