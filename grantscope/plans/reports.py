@@ -32,28 +32,23 @@ def scope_frame(spark: SparkSession, extra: dict[str, list[str]] | None = None)
 
 
 def entity_levels(scoped: DataFrame, with_scope_level: bool = False, with_origin_level: bool = False) -> DataFrame:
-    """Amount rows tagged by ``level`` and the group ``key`` within it.
+    """Amount rows tagged by ``level`` and the group ``key`` within it, from one scan of ``scoped``.
 
     Levels: 'donor' and 'recipient' (non-null entity), optionally 'all' (one
     group per scope, key '') and 'origin' (non-null origin chain as text).
     """
-    parts = []
+    levels = []
     if with_scope_level:
-        parts.append(scoped.select(F.lit("all").alias("level"), "scope", F.lit("").alias("key"), "amount"))
+        levels.append(("all", F.lit("")))
     if with_origin_level:
-        parts.append(
-            scoped.where(F.col("origin_chain").isNotNull()).select(
-                F.lit("origin").alias("level"), "scope", F.col("origin_chain").cast("string").alias("key"), "amount"
-            )
-        )
-    for entity, col in ENTITIES.items():
-        parts.append(
-            scoped.where(F.col(col).isNotNull()).select(F.lit(entity).alias("level"), "scope", F.col(col).alias("key"), "amount")
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        levels.append(("origin", F.col("origin_chain").cast("string")))
+    levels += [(entity, F.col(col)) for entity, col in ENTITIES.items()]
+    tagged = F.array(*[F.struct(F.lit(name).alias("level"), key.alias("key")) for name, key in levels])
+    return (
+        scoped.select("scope", "amount", F.explode(tagged).alias("_l"))
+        .select(F.col("_l.level").alias("level"), "scope", F.col("_l.key").alias("key"), "amount")
+        .where(F.col("key").isNotNull())
+    )
 
 
 def level_stats(levels: DataFrame) -> DataFrame:
