@@ -1,34 +1,33 @@
-"""Cut long lineages by writing an intermediate table to the cluster's checkpoint folder.
+"""Cut long lineages by writing an intermediate table to the cluster's shared folder.
 
 Reports fan one donation table out into many aggregations.  Writing that
-table once with a reliable checkpoint keeps each report's plan small, avoids
-recomputing the whole build per branch, and lets a lost executor's work be
-re-read instead of recomputed from the raw inputs.
+table once as Parquet keeps each report's plan small, lets every reader scan
+only the columns and row groups it needs, and means that a lost executor's
+work is re-read instead of recomputed from the raw inputs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be storage every executor can reach."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+def shared_folder(spark: SparkSession) -> str:
+    """A fresh folder name below the session's checkpoint folder, which every executor can reach."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a shared folder (for example on HDFS or object storage)"
         )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return f"{configured.rstrip('/')}/stored/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder now and return a DataFrame that reads it back."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder now and return a DataFrame that reads it back."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    df.write.option("compression", compression).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
