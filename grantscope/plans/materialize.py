@@ -16,13 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A fresh folder name below the session's checkpoint folder, which every executor can reach."""
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a shared folder (for example on HDFS or object storage)"
-        )
-    return f"{configured.rstrip('/')}/stored/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """A fresh folder name below the session's checkpoint folder, or below its warehouse if none is set."""
+    parent = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{parent.rstrip('/')}/stored/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
