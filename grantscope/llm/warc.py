@@ -95,9 +95,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
     known = told.select(F.col("page_id").alias("_page"), F.col("payload_digest").alias("_digest"), "refers_to")
     own = pages.select("page_id", "url", payload.alias("payload"))
     own = own.select("*", payload_digest(F.col("payload")).alias("payload_digest"), F.octet_length("payload").alias("payload_bytes"))
+    own = own.repartition(archives, "page_id", "payload_digest")  # the join keeps this partitioning, so payloads move once
     records = own.join(known, (own["page_id"] == known["_page"]) & (own["payload_digest"] == known["_digest"]), "left")
-    placed = records.select(warc_record().alias("value"), F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).alias("archive"))
-    placed.repartition(archives, "archive").select("value").write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(folder)
+    records.select(warc_record().alias("value")).write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(folder)
 
 
 FIELD = re.compile(rb"\r\n([A-Za-z-]+): ([^\r\n]*)")
