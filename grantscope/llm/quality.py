@@ -109,41 +109,54 @@ def log_ratios(docs: DataFrame, labels: DataFrame, trusted_documents: int = TRUS
     return np.log(shares[1]) - np.log(shares[0])
 
 
-def judge_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """Statistics, score and verdict per row of ``docs(doc_id, text)``; other columns are ignored.
+def measure(texts: pa.Array, ratios: np.ndarray, threshold: float = THRESHOLD) -> dict[str, np.ndarray]:
+    """Statistics, score and verdict of each text.
 
     ``base_failed`` is true for a text with fewer than 10 words or with over a fifth of its words in repeated
     windows; ``kept`` is false for those and for a score below ``threshold``.  A null text has no words.
     """
+    words = split_words(texts)
+    n_words = np.diff(words.bounds)
+    of_each = lambda values: _per_text(values.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes], words.bounds)
+    pieces, single, pairs, starts = features(texts, len(ratios))
+    gains = ratios[single]
+    gains[starts] += ratios[pairs]
+    score = _per_text(gains, pieces.bounds) / np.maximum(1, 2 * np.diff(pieces.bounds) - 1)
+    repeated = repeated_words(words)
+    failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": of_each(pc.utf8_length(words.vocabulary)),
+        "n_symbols": of_each(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
+        "n_dup_lines": np.array([repeated_lines(x) for x in texts.to_pylist()], np.int64),
+        "n_repeat_words": repeated,
+        "score": score,
+        "base_failed": failed,
+        "kept": ~failed & (score >= threshold),
+    }
+
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def judge_quality(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id`` and what ``measure`` tells, per row of ``docs(doc_id, text)``; other columns are ignored."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            words = split_words(part.column(1))
-            n_words = np.diff(words.bounds)
-            of_each = lambda values: _per_text(values.to_numpy(zero_copy_only=False).astype(np.int64)[words.codes], words.bounds)
-            pieces, single, pairs, starts = features(part.column(1), len(ratios))
-            gains = ratios[single]
-            gains[starts] += ratios[pairs]
-            repeated = repeated_words(words)
-            lines = np.array([repeated_lines(x) for x in part.column(1).to_pylist()], np.int64)
-            score = _per_text(gains, pieces.bounds) / np.maximum(1, 2 * np.diff(pieces.bounds) - 1)
-            failed = (n_words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n_words)
-            columns = {
-                "doc_id": part.column(0),
-                "n_words": n_words,
-                "word_chars": of_each(pc.utf8_length(words.vocabulary)),
-                "n_symbols": of_each(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
-                "n_dup_lines": lines,
-                "n_repeat_words": repeated,
-                "score": score,
-                "base_failed": failed,
-                "kept": ~failed & (score >= threshold),
-            }
-            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
+            told = measure(part.column(1), ratios, threshold)
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, told.values())], ["doc_id", *told])
 
     longs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return chosen.mapInArrow(measure, f"doc_id long, {longs}, score double, base_failed boolean, kept boolean")
+    return chosen.mapInArrow(judge, f"doc_id long, {longs}, score double, base_failed boolean, kept boolean")
+
+
+def good_documents(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """Rows of ``docs`` whose text is kept, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            yield part.filter(pa.array(measure(part.column("text"), ratios, threshold)["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def quality_verdicts(spark, tables_dir: str) -> DataFrame:
