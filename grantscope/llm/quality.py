@@ -29,9 +29,9 @@ BUCKETS = 1 << 14
 #: Most trusted documents whose text the target multinomial is counted on.
 TRUSTED_DOCUMENTS = 20_000
 #: Lowest mean log ratio of a document that is kept.
-THRESHOLD = -0.25
-#: Added to each bucket's count, as a part of the mean count.
-SMOOTHING = 0.1
+THRESHOLD = -0.15
+#: Added to the trusted count of a bucket and to the one expected, so that rare features say little.
+SMOOTHING = 5
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def features(texts: pa.Array, count: int = BUCKETS) -> tuple[Words, np.ndarray,
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, trusted_documents: int = TRUSTED_DOCUMENTS, count: int = BUCKETS) -> np.ndarray:
-    """Log of trusted over corpus probability for each bucket.
+    """Log of the trusted count over the one that the corpus lets expect, for each bucket.
 
     The corpus counts cover every row of ``docs(doc_id, text)``.  The trusted ones cover documents that
     ``labels(doc_id, quality, toxic)`` calls good and not toxic, at most ``trusted_documents`` of them, chosen
@@ -105,8 +105,9 @@ def log_ratios(docs: DataFrame, labels: DataFrame, trusted_documents: int = TRUS
         table[:, row[0]] = row[1:]
     if not table[1].sum():
         return np.zeros(count)
-    shares = (table + SMOOTHING * table.mean(axis=1, keepdims=True)) / table.sum(axis=1, keepdims=True)
-    return np.log(shares[1]) - np.log(shares[0])
+    corpus, target = table
+    expected = corpus * target.sum() / corpus.sum()
+    return np.log(target + SMOOTHING) - np.log(expected + SMOOTHING)
 
 
 def measure(texts: pa.Array, ratios: np.ndarray, threshold: float = THRESHOLD) -> dict[str, np.ndarray]:
