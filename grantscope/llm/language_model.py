@@ -28,6 +28,8 @@ ORDER = 3
 BACKOFF = 0.4
 #: A hash has as many bits more than are needed to number all words, so fewer than one n-gram in four million shares its own.
 SPARE_BITS = 24
+#: Text in one block; larger blocks ask less often for the same n-gram.
+BLOCK_BYTES = 8 << 20
 #: N-grams whose counts one group adds up, on average.
 GROUP_NGRAMS = 4_000_000
 
@@ -59,7 +61,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, part in enumerate(slices(batches, "text")):
+        for number, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(part)
