@@ -7,12 +7,11 @@ double is what reports show.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WEI_PER_ETH = 10**18
+WEI_DIGITS = 18
+WEI_PER_ETH = 10**WEI_DIGITS
 AMOUNT_TYPE = "decimal(38,0)"
 ETH_TEXT_TYPE = "decimal(38,18)"
 
@@ -28,9 +27,14 @@ def parse_eth_text(text: Column) -> Column:
 
 
 def eth_text_to_wei(text: Column) -> Column:
-    """ETH decimal text to an exact wei integer, rounded half-up to the nearest wei."""
-    scaled = F.try_multiply(parse_eth_text(text), F.lit(Decimal(WEI_PER_ETH)))
-    return scaled.try_cast(AMOUNT_TYPE)
+    """ETH decimal text to an exact wei integer, rounded half-up to the nearest wei.
+
+    The decimal point is shifted in the text, so every amount that fits the result type is exact.
+    """
+    number = F.trim(text)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
+    shifted = F.concat(F.regexp_replace(number, r"[eE][+-]?[0-9]+\z", ""), F.lit("E"), (exponent + WEI_DIGITS).cast("string"))
+    return shifted.try_cast(AMOUNT_TYPE)
 
 
 def wei_text_to_wei(text: Column) -> Column:

@@ -5,7 +5,7 @@ the low 20 bytes of its word (the last 40 digits).  Unsigned 256-bit integers
 do not fit any Spark number, so integers are decoded into ``decimal(38,0)``
 (exact up to 10^38 - 1) or ``bigint``, and anything larger yields null.
 
-All helpers expect lower-case hex text; callers lower-case payloads once.
+The word helpers expect lower-case hex text; :func:`is_hex_text` judges the text as it came.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ def hex_word(payload: Column, index: int, start: int = 2) -> Column:
 
 
 def is_hex_text(payload: Column, digits: int | None = None, min_digits: int | None = None) -> Column:
-    """True when ``payload`` is ``0x`` followed by hex digits, optionally of an exact or minimum count."""
+    """True when ``payload`` is ``0x`` and hex digits of either case, and no more; optionally an exact or minimum count."""
     if digits is not None:
-        pattern = f"^0x[0-9a-f]{{{digits}}}$"
+        pattern = rf"\A0x[0-9a-fA-F]{{{digits}}}\z"
     elif min_digits is not None:
-        pattern = f"^0x[0-9a-f]{{{min_digits},}}$"
+        pattern = rf"\A0x[0-9a-fA-F]{{{min_digits},}}\z"
     else:
-        pattern = "^0x[0-9a-f]*$"
+        pattern = r"\A0x[0-9a-fA-F]*\z"
     return payload.rlike(pattern)
 
 

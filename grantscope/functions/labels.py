@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 
 def fixed_decimals(value: Column, places: int) -> Column:
-    """Round half-even and print with exactly ``places`` decimals, e.g. ``0.000514``."""
-    return F.format_string(f"%.{places}f", F.bround(value, places))
+    """Round half-even and print with exactly ``places`` decimals, e.g. ``0.000514``; null stays null."""
+    return F.when(value.isNotNull(), F.format_string(f"%.{places}f", F.bround(value, places)))
 
 
 def percent_fixed(value: Column, places: int) -> Column:

@@ -6,9 +6,8 @@ partial results instead of being gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,41 +33,14 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     return agg.select(*keys, "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _local_heavy(share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            vc = batch["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        keep = counts[counts >= share * total]
-        yield pd.DataFrame({"key": keep.index.astype(str), "local": keep.values.astype("int64")})
+def heavy_hitters(df: DataFrame, key: str, min_share: float, tracked: int = 10_000) -> DataFrame:
+    """Non-null values of ``key`` whose estimated count is at least ``min_share`` of all rows.
 
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, min_share: float, candidate_share: float | None = None) -> DataFrame:
-    """Values of ``key`` holding at least ``min_share`` of all rows, with their exact counts.
-
-    Each partition reports the values holding at least ``candidate_share`` of
-    its own rows (default ``min_share / 2``); a value with that share overall
-    must reach it in some partition, so no heavy value is missed.  Candidates
-    (at most ``1 / candidate_share`` per partition) are then counted exactly
-    with a semi join and a partial aggregation.
+    One pass keeps up to ``tracked`` values per partial result; an estimate is off by a few rows in ``tracked``.
     """
-    candidate_share = candidate_share or min_share / 2
-    keys = df.select(F.col(key).cast("string").alias("key"))
-    candidates = (
-        keys.where(F.col("key").isNotNull())
-        .mapInPandas(_local_heavy(candidate_share), "key string, local bigint")
-        .select("key")
-        .distinct()
-    )
-    total = keys.count()
-    counted = keys.join(candidates, "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("estimated_count"))
-    return counted.where(F.col("estimated_count") >= F.lit(min_share * total)).select(
-        F.col("key").alias(key), "estimated_count"
+    most = int(1 / min_share) + 1
+    top = df.agg(F.expr(f"approx_top_k({key}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    found = top.select("total", F.explode("top").alias("found")).where(F.col("found.item").isNotNull())
+    return found.where(F.col("found.count") >= F.lit(min_share) * F.col("total")).select(
+        F.col("found.item").alias(key), F.col("found.count").alias("estimated_count")
     )

@@ -38,7 +38,7 @@ def _decode_columns(data: Column) -> tuple[dict[str, Column], Column]:
         padded = padded & word_has_address_padding(words[i])
     error = (
         F.when(data.isNull(), F.lit("null"))
-        .when(~is_hex_text(hexdata, digits=64 * PAYLOAD_WORDS), F.lit("format"))
+        .when(~is_hex_text(data, digits=64 * PAYLOAD_WORDS), F.lit("format"))
         .when(~padded, F.lit("padding"))
         .when(round_id.isNull() | amount.isNull(), F.lit("overflow"))
     )

@@ -73,7 +73,7 @@ def calldata_round_id(input_col: Column) -> Column:
     length = word_to_amount(hex_word(text, 2, start))
     needed = F.try_add(F.try_add(offset, F.lit(32)), length)
     available = F.floor(body_digits / F.lit(2))
-    well_formed = is_hex_text(text) & (body_digits >= F.lit(3 * 64)) & (needed <= available)
+    well_formed = is_hex_text(input_col) & (body_digits >= F.lit(3 * 64)) & (needed <= available)
     return F.when(well_formed, word_to_long(hex_word(text, 0, start)))
 
 
@@ -90,8 +90,8 @@ def allocation_event_columns(log: Column) -> dict[str, Column]:
     amount = word_to_amount(hex_word(data, 0))
     decodable = (
         log.isNotNull()
-        & topic1.rlike("^0x[0-9a-f]{40,}$")
-        & is_hex_text(data, min_digits=4 * 64)
+        & is_hex_text(F.get(log["topics"], 1), min_digits=40)
+        & is_hex_text(log["data"], min_digits=4 * 64)
         & amount.isNotNull()
     )
     fields = {

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.amounts import wei_to_eth
 
+HALF = Decimal(10**20)
+
+
+def _product(value: Column, factor: Column) -> Column:
+    """``value * factor`` as high and low halves, for products beyond what a decimal holds; they compare in order."""
+    half = F.lit(HALF).cast("decimal(21,0)")
+    whole = lambda x: ((x - x % half) / half).cast("decimal(20,0)")  # leaves no fraction to round
+    times = factor.cast("decimal(10,0)")
+    low = (value % half).cast("decimal(20,0)") * times
+    return F.struct((whole(value) * times + whole(low)).cast("decimal(31,0)").alias("high"), (low % half).cast("decimal(21,0)").alias("low"))
+
 
 def equal_width_histogram(
     df: DataFrame, keys: Sequence[str], value: str, bins: int = 60
@@ -26,12 +38,11 @@ def equal_width_histogram(
     bounds = vals.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
     offset = F.col("_x") - F.col("_lo")
-    # Integral division is exact; a product beyond decimal(38,0) falls back to doubles.
-    exact_bin = F.expr("try_multiply(_x - _lo, %d) div nullif(_hi - _lo, 0)" % bins)
-    approx_bin = F.floor(offset.cast("double") * F.lit(float(bins)) / span.cast("double"))
-    bin_expr = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.coalesce(exact_bin, approx_bin), F.lit(bins - 1))
-    ).cast("int")
+    # A double is within one bin of the right one; exact products tell which edge the value has reached.
+    guess = F.floor(offset.cast("double") * F.lit(float(bins)) / span.cast("double")).cast("int")
+    reached = lambda edge: (_product(offset, F.lit(bins)) >= _product(span, edge)).cast("int")
+    exact = guess - 1 + F.when(guess > 0, reached(guess)).otherwise(1) + reached(guess + 1)
+    bin_expr = F.when(span == 0, F.lit(0)).otherwise(F.least(exact, F.lit(bins - 1))).cast("int")
     counts = (
         vals.join(bounds, keys)
         .withColumn("bin", bin_expr)

@@ -1,8 +1,8 @@
 """Top-k and preview rows per scope without sorting a whole scope in one task.
 
-Each scope's top rows come from ``orderBy(...).limit(k)``, which Spark runs as
-``TakeOrderedAndProject``: every partition keeps its own k best rows and only
-those are merged.  Ranks are then numbered over at most ``k`` rows per scope.
+Rows are numbered per scope and filtered by rank.  Spark then keeps only each
+partition's own k best rows of a scope before the shuffle, and reads the input
+once for all scopes.
 """
 
 from __future__ import annotations
@@ -15,19 +15,14 @@ from pyspark.sql import functions as F
 
 def top_rows_per_scope(
     df: DataFrame,
-    scopes: Sequence[str],
     order: Sequence[Column],
     k: int,
     rank_name: str = "rank",
     scope_col: str = "scope",
 ) -> DataFrame:
     """The first ``k`` rows of every scope under ``order``, numbered 1..k in ``rank_name``."""
-    parts = [df.where(F.col(scope_col) == F.lit(s)).orderBy(*order).limit(k) for s in scopes]
-    top = parts[0]
-    for part in parts[1:]:
-        top = top.unionByName(part)
-    numbered = Window.partitionBy(scope_col).orderBy(*order)
-    return top.withColumn(rank_name, F.row_number().over(numbered).cast("int"))
+    numbered = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(scope_col).orderBy(*order)))
+    return numbered.where(F.col(rank_name) <= k)
 
 
 def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, count: str = "count") -> DataFrame:

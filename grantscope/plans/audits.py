@@ -25,15 +25,13 @@ def unmatched_attestations(fill_matches: DataFrame) -> DataFrame:
 def unmatched_deposits(corrected: DataFrame, attestations: DataFrame) -> DataFrame:
     """Corrected deposits whose fill is null or named by no decoded attestation (any round).
 
-    Deposits without a fill skip the anti join, so null keys never gather in
-    one shuffle partition.
+    Deposits without a fill join on a key of their own that no attestation has, so they spread over the
+    shuffle partitions.
     """
     cols = ["origin_chain", "tx_hash", "from_address", "bridge_status", "fill_tx_hash", "destination_chain", "tx_status", "corrected"]
     claimed = attestations.where(F.col("tx_hash").isNotNull()).select(F.col("tx_hash").alias("_claimed")).distinct()
-    with_fill = corrected.where(F.col("fill_tx_hash").isNotNull())
-    orphan = with_fill.join(claimed, with_fill["fill_tx_hash"] == claimed["_claimed"], "left_anti")
-    no_fill = corrected.where(F.col("fill_tx_hash").isNull())
-    return orphan.select(cols).unionByName(no_fill.select(cols))
+    key = F.coalesce("fill_tx_hash", F.concat(F.lit("none "), F.col("tx_hash")))
+    return corrected.withColumn("_claimed", key).join(claimed, "_claimed", "left_anti").select(cols)
 
 
 def bridge_answer_quality(deposits: DataFrame, answers: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -83,20 +81,13 @@ def decode_error_report(decoded_attestations: DataFrame, traced_calls: DataFrame
 
 
 def duplicate_fill_hashes(corrected: DataFrame) -> DataFrame:
-    """Fill hashes claimed by two or more corrected deposits, with the claiming hashes and chains.
-
-    Counting first keeps the list building to the (rare) shared fills.
-    """
-    with_fill = corrected.where(F.col("fill_tx_hash").isNotNull())
-    shared = (
-        with_fill.groupBy("fill_tx_hash").agg(F.count(F.lit(1)).alias("deposits")).where(F.col("deposits") >= 2)
-    )
-    claims = with_fill.join(shared.select("fill_tx_hash"), "fill_tx_hash", "left_semi")
-    lists = claims.groupBy("fill_tx_hash").agg(
+    """Fill hashes claimed by two or more corrected deposits, with the claiming hashes and chains."""
+    claims = corrected.where(F.col("fill_tx_hash").isNotNull()).groupBy("fill_tx_hash").agg(
+        F.count(F.lit(1)).alias("deposits"),
         F.sort_array(F.collect_list("tx_hash")).alias("deposit_hashes"),
         F.sort_array(F.collect_set("origin_chain")).alias("origin_chains"),
     )
-    return shared.join(lists, "fill_tx_hash").select("fill_tx_hash", "deposits", "deposit_hashes", "origin_chains")
+    return claims.where(F.col("deposits") >= 2)
 
 
 def correction_audit(enriched: DataFrame, corrections: DataFrame) -> DataFrame:

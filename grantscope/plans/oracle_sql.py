@@ -45,7 +45,7 @@ DECODED = f"""
 decoded AS (
   SELECT *,
     CASE WHEN data IS NULL THEN 'null'
-         WHEN NOT regexp_full_match({_H}, '0x[0-9a-f]{{384}}') THEN 'format'
+         WHEN NOT regexp_full_match(data, '0x[0-9a-fA-F]{{384}}') THEN 'format'
          WHEN NOT ({_PADDED}) THEN 'padding'
          WHEN {_long_word(_word(_H, 2))} IS NULL OR {_uint_word(_word(_H, 4))} IS NULL THEN 'overflow'
     END AS decode_error,

@@ -146,52 +146,54 @@ _ETH_METRICS = {
 }
 
 
-def donation_summary(spark: SparkSession, stats: DataFrame) -> DataFrame:
-    """Fourteen headline metrics per scope; an empty scope gives zero counts and total, nulls elsewhere.
+def headline_metrics(stats: DataFrame) -> DataFrame:
+    """Fourteen headline metrics and the exact total for each scope that has donations.
 
     Scope totals and per-entity stats come from the :func:`amount_stats`
     table; medians of the entity medians take a second, small pass.
     """
-    totals = stats.where(F.col("level") == F.lit("all")).select(
-        "scope", F.col("donations").alias("total_donations"), "_total_wei", F.col("median_amount").alias("_median")
-    )
+    totals = stats.where(F.col("level") == F.lit("all"))
     typical = typical_by_level(stats)
 
     def pick(entity: str, col: str):
         return F.max(F.when(F.col("level") == F.lit(entity), F.col(col)))
 
     per_scope = typical.groupBy("scope").agg(
-        pick("donor", "groups").alias("unique_donors"),
-        pick("recipient", "groups").alias("unique_recipients"),
+        pick("donor", "groups").cast("bigint").alias("unique_donors"),
+        pick("recipient", "groups").cast("bigint").alias("unique_recipients"),
         pick("donor", "top").alias("top_donor"),
         pick("recipient", "top").alias("top_recipient"),
-        pick("donor", "top_count").alias("top_donor_count"),
-        pick("recipient", "top_count").alias("top_recipient_count"),
+        pick("donor", "top_count").cast("bigint").alias("top_donor_count"),
+        pick("recipient", "top_count").cast("bigint").alias("top_recipient_count"),
         pick("donor", "mean_of_means").alias("mean_of_donor_means"),
         pick("donor", "median_of_medians").alias("median_of_donor_medians"),
         pick("recipient", "mean_of_means").alias("mean_of_recipient_means"),
         pick("recipient", "median_of_medians").alias("median_of_recipient_medians"),
     )
-    out = scope_frame(spark).join(totals, "scope", "left").join(per_scope, "scope", "left")
     total_eth = wei_to_eth(F.col("_total_wei"))
-    return out.select(
+    named = totals.select(
         "scope",
-        F.coalesce(F.col("total_donations"), F.lit(0)).cast("bigint").alias("total_donations"),
-        F.coalesce(F.col("unique_donors"), F.lit(0)).cast("bigint").alias("unique_donors"),
-        F.coalesce(F.col("unique_recipients"), F.lit(0)).cast("bigint").alias("unique_recipients"),
-        F.try_divide(total_eth, F.col("total_donations")).alias("average_amount"),
-        F.col("_median").alias("median_amount"),
+        F.col("donations").alias("total_donations"),
+        F.try_divide(total_eth, F.col("donations")).alias("average_amount"),
+        "median_amount",
         F.coalesce(total_eth, F.lit(0.0)).alias("total_amount"),
         F.coalesce(F.col("_total_wei").cast("decimal(38,0)").cast("string"), F.lit("0")).alias("total_amount_wei"),
-        "top_donor",
-        "top_recipient",
-        F.col("top_donor_count").cast("bigint").alias("top_donor_count"),
-        F.col("top_recipient_count").cast("bigint").alias("top_recipient_count"),
-        "mean_of_donor_means",
-        "median_of_donor_medians",
-        "mean_of_recipient_means",
-        "median_of_recipient_medians",
     )
+    return named.join(per_scope, "scope", "left")
+
+
+def donation_summary(spark: SparkSession, stats: DataFrame) -> DataFrame:
+    """The headline metrics per scope; an empty scope gives zero counts and total, nulls elsewhere."""
+    empty = {"total_donations": 0, "unique_donors": 0, "unique_recipients": 0, "total_amount": 0.0, "total_amount_wei": "0"}
+    columns = ["scope", *SUMMARY_METRICS[:6], "total_amount_wei", *SUMMARY_METRICS[6:]]
+    return scope_frame(spark).join(headline_metrics(stats), "scope", "left").fillna(empty).select(columns)
+
+
+def donation_summary_by_round(combined: DataFrame) -> DataFrame:
+    """The headline metrics per destination chain and round."""
+    rounds = combined.select(F.struct("destination_chain", "round_id").alias("scope"), "amount", *ENTITIES.values())
+    stats = level_stats(entity_levels(rounds, with_scope_level=True))
+    return headline_metrics(stats).select("scope.*", *SUMMARY_METRICS)
 
 
 def donation_summary_long(summary: DataFrame) -> DataFrame:
@@ -268,7 +270,7 @@ def donation_distribution(scoped: DataFrame) -> DataFrame:
 def top_entities(scoped: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-null values of ``key`` per scope, ties by value ascending."""
     counts = scoped.where(F.col(key).isNotNull()).groupBy("scope", key).agg(F.count(F.lit(1)).alias("count"))
-    top = top_rows_per_scope(counts, SCOPES, [F.desc("count"), F.asc(key)], k)
+    top = top_rows_per_scope(counts, [F.desc("count"), F.asc(key)], k)
     return top.select("scope", "rank", key, "count")
 
 
@@ -281,7 +283,7 @@ PREVIEW_COLUMNS = [
 def donation_preview(scoped: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` donations of each scope by destination hash, uid and origin hash (nulls last)."""
     order = [F.asc_nulls_last("tx_hash_destination"), F.asc_nulls_last("uid"), F.asc_nulls_last("tx_hash_origin")]
-    top = top_rows_per_scope(scoped.select("scope", *PREVIEW_COLUMNS), SCOPES, order, n, rank_name="rn")
+    top = top_rows_per_scope(scoped.select("scope", *PREVIEW_COLUMNS), order, n, rank_name="rn")
     return top.select("scope", "rn", *PREVIEW_COLUMNS)
 
 

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from grantscope.functions.hexwords import word_to_amount, word_to_long
+from grantscope.functions.amounts import eth_text_to_wei
+from grantscope.functions.hexwords import is_hex_text, word_to_amount, word_to_long
 from grantscope.operators.attestations import decode_attestation_payloads
 
 
@@ -73,3 +74,17 @@ def test_payload_errors_in_order(spark):
     assert out["max_amount"]["amount"] == Decimal(10**38 - 1)
     bad = out["big_amount"]
     assert all(bad[f] is None for f in ["donor", "recipient_id", "round_id", "token", "amount", "origin_address"])
+
+
+def test_hex_text_is_checked_as_it_came(spark):
+    texts = ["0x0aF", "0X0aF", "0x0aF\n", "0x0g", "0x", None]
+    df = spark.createDataFrame([(x,) for x in texts], "x string")
+    found = [r[0] for r in df.select(is_hex_text(F.col("x"))).collect()]
+    assert found == [True, False, False, False, True, None]
+
+
+def test_large_and_tiny_deposits_are_exact(spark):
+    texts = ["200000000000000", "1.5E-5", "0.0000000000000000005", "1e+3", "x", None]
+    df = spark.createDataFrame([(x,) for x in texts], "x string")
+    found = [None if r[0] is None else int(r[0]) for r in df.select(eth_text_to_wei(F.col("x"))).collect()]
+    assert found == [2 * 10**32, 15 * 10**12, 1, 10**21, None, None]

@@ -59,7 +59,7 @@ def test_top_rows_and_most_frequent_break_ties_by_value(spark):
     counts = spark.createDataFrame(
         [("x", "b", 5), ("x", "a", 5), ("x", "c", 9), ("y", "z", 1)], "scope string, donor string, count bigint"
     )
-    top = top_rows_per_scope(counts, ["x", "y", "empty"], [F.desc("count"), F.asc("donor")], 2).collect()
+    top = top_rows_per_scope(counts, [F.desc("count"), F.asc("donor")], 2).collect()
     assert sorted((r["scope"], r["rank"], r["donor"]) for r in top) == [("x", 1, "c"), ("x", 2, "a"), ("y", 1, "z")]
     best = {r["scope"]: (r["donor"], r["count"]) for r in most_frequent(counts.where("donor != 'c'"), ["scope"], "donor").collect()}
     assert best == {"x": ("a", 5), "y": ("z", 1)}
@@ -106,7 +106,7 @@ def test_heavy_hitters_are_exact_and_complete(spark):
     random.seed(5)
     keys = ["hot"] * 3000 + ["warm"] * 150 + [f"k{random.randint(0, 5000)}" for _ in range(6850)] + [None] * 20
     df = spark.createDataFrame([(k,) for k in keys], "donor string").repartition(8)
-    got = {r["donor"]: r["estimated_count"] for r in heavy_hitters(df, "donor", 0.005, 0.0025).collect()}
+    got = {r["donor"]: r["estimated_count"] for r in heavy_hitters(df, "donor", 0.005).collect()}
     true = {}
     for k in keys:
         if k is not None:
@@ -115,3 +115,25 @@ def test_heavy_hitters_are_exact_and_complete(spark):
     assert must <= set(got)
     assert all(got[k] == true[k] for k in got)
     assert all(true[k] >= 0.0025 * len(keys) for k in got)
+
+
+def test_histogram_is_exact_near_the_largest_amounts(spark):
+    values = [0, 10**37 - 1, 10**37, 3 * 10**37, 6 * 10**37 - 1, 6 * 10**37]
+    df = spark.createDataFrame([("a", Decimal(v)) for v in values], "scope string, amount decimal(38,0)")
+    bins = {r["bin"]: r["count"] for r in equal_width_histogram(df, ["scope"], "amount").collect() if r["count"]}
+    want = {}
+    for v in values:
+        at = min(59, v * 60 // (6 * 10**37))
+        want[at] = want.get(at, 0) + 1
+    assert bins == want
+
+
+def test_missing_values_have_no_label(spark):
+    row = spark.createDataFrame([(None,)], "x double").select(percent_fixed(F.col("x"), 2), percent_trimmed(F.col("x"))).first()
+    assert tuple(row) == (None, None)
+
+
+def test_one_hot_group_and_nearly_equal_amounts_keep_exact_medians(spark):
+    rows = [("hot", float(10**6 + n % 7)) for n in range(5000)] + [("b", 3.0)]
+    got = {r["k"]: r["m"] for r in group_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", [0.5], ["m"]).collect()}
+    assert got == {"hot": float(np.median([v for k, v in rows if k == "hot"])), "b": 3.0}
