@@ -120,16 +120,15 @@ _MATERIALIZED_LOCK = threading.RLock()
 
 
 def raw_fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
-    """Path, size and modification time of every raw input file (listing only, no content read)."""
+    """Number, size and hash of path, size and modification time of the raw input files (listing only, no content read)."""
     paths = [table_path(tables_dir, name) for name in RAW_COLUMNS]
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select("path", "length", "modificationTime")
-        .collect()
+        .agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     )
-    return tuple(sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing))
+    return tuple(listing.first())
 
 
 class DonationWorkload:

@@ -16,8 +16,10 @@ A batch already in the ledger is skipped, and a run stopped before step 4
 leaves nothing visible, so reruns and restarts converge on the table a full
 rebuild gives.  New eligible rounds only add donations: the attestations and
 calls whose (chain, round) pair they list are rebuilt like any other
-affected donation.  The first batch into an empty store, and a batch about
-as large as the stored table, is a plain build from the accumulated rows.
+affected donation.  The first batch into an empty store is a plain build.
+
+A batch remembers the table version it was merged into.  If another loader has
+committed a newer one meanwhile, the batch is merged again.
 """
 
 from __future__ import annotations
@@ -46,8 +48,6 @@ from grantscope.sources.tables import RAW_COLUMNS, RawFrames, conform
 TABLE = "donations/combined"
 RAW_WRITERS = 4
 DEPOSIT_KEY = ["origin_chain", "tx_hash"]
-# A batch with at least this many attestation and pool-call rows per stored donation is rebuilt in full.
-REBUILD_SHARE = 0.25
 
 
 class PendingBatch:
@@ -57,14 +57,19 @@ class PendingBatch:
     puts into the stored table, for maintaining aggregates incrementally.
     """
 
-    def __init__(self, store: VersionedStore, entries: list[tuple[str, str, str, str]], removed: DataFrame, added: DataFrame):
+    def __init__(self, store: VersionedStore, entries: list[tuple[str, str, str, str]], removed: DataFrame, added: DataFrame, base: str | None):
         self.store = store
         self.entries = entries
         self.removed = removed
         self.added = added
+        self.base = base
 
-    def commit(self) -> None:
+    def commit(self) -> bool:
+        """Publish the batch, unless the stored table is no longer the one it was merged into."""
+        if self.store.latest_path(TABLE) != self.base:
+            return False
         self.store.commit(self.entries)
+        return True
 
 
 class IncrementalDonationLoader:
@@ -75,9 +80,8 @@ class IncrementalDonationLoader:
         self.store = store
         self.static = dict(static or {})
 
-    def processed_batches(self) -> set[str]:
-        rows = self.store.ledger().where(F.col("kind") == "batch").select("name").distinct().collect()
-        return {r["name"] for r in rows}
+    def is_processed(self, batch_id: str) -> bool:
+        return not self.store.ledger().where((F.col("kind") == "batch") & (F.col("name") == batch_id)).isEmpty()
 
     def _raw_paths(self) -> dict[str, list[str]]:
         rows = self.store.ledger().where(F.col("kind") == "raw").select("name", "path").collect()
@@ -104,7 +108,7 @@ class IncrementalDonationLoader:
 
     def prepare(self, batch_id: str, batch: dict[str, DataFrame]) -> PendingBatch | None:
         """Write the batch's raw rows and the merged table; return the pending commit, or None if already done."""
-        if batch_id in self.processed_batches():
+        if self.is_processed(batch_id):
             return None
         entries: list[tuple[str, str, str, str]] = []
         staged: dict[str, list[str]] = {}
@@ -116,11 +120,12 @@ class IncrementalDonationLoader:
             entries.append(("raw", name, version, path))
             staged[name] = [path]
             new[name] = self.spark.read.parquet(path)
+        base = self.store.latest_path(TABLE)
+        old = None if base is None else self.spark.read.parquet(base)
         work = DonationWorkload(self.spark, raw=self._accumulated(staged))
-        old = self.store.read(TABLE)
-        if old is None or self._rebuild_is_cheaper(new, old):
+        if old is None:
             merged = added = work.combined
-            removed = old if old is not None else self.table()
+            removed = self.table()
         else:
             merged, removed, added = self._merge(work, RawFrames(self.spark, dict(new)), old)
         version, path = self.store.stage(TABLE, merged.select(DONATION_COLUMNS))
@@ -129,27 +134,12 @@ class IncrementalDonationLoader:
             added = self.spark.read.parquet(path)
         entries.append(("table", TABLE, version, path))
         entries.append(("batch", batch_id, version, path))
-        return PendingBatch(self.store, entries, removed.select(DONATION_COLUMNS), added.select(DONATION_COLUMNS))
-
-    def _rebuild_is_cheaper(self, new: dict[str, DataFrame], old: DataFrame) -> bool:
-        """Whether the batch's donation sources are at least ``REBUILD_SHARE`` of the stored table.
-
-        A merge finds and rebuilds the affected donations and rewrites the
-        rest; when a batch touches a large share of the table, building every
-        donation from the accumulated raw rows costs less.  Both give the same
-        table.  Counts of stored Parquet files are cheap jobs.
-        """
-        sources = [new[n] for n in ("attestations", "pool_calls") if n in new]
-        if not sources:
-            return False
-        incoming = sum(df.count() for df in sources)
-        return incoming >= REBUILD_SHARE * max(old.count(), 1)
+        return PendingBatch(self.store, entries, removed.select(DONATION_COLUMNS), added.select(DONATION_COLUMNS), base)
 
     def load(self, batch_id: str, batch: dict[str, DataFrame]) -> DataFrame:
         """Merge one batch (skipped if already processed) and return the stored table."""
-        pending = self.prepare(batch_id, batch)
-        if pending is not None:
-            pending.commit()
+        while (pending := self.prepare(batch_id, batch)) and not pending.commit():
+            pass
         return self.table()
 
     def _merge(self, work: DonationWorkload, new: RawFrames, old: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """A versioned table store on shared storage, using only DataFrame reads and writes.
 
 Every write goes to a fresh folder; a write becomes visible only when a row
-naming it is appended to the store's ledger table.  Readers take the newest
-committed version, so a rerun replaces what readers see without deleting
+naming it is added to the store's ledger.  Each commit is a folder of its own
+in the ledger, so writers never touch each other's files.  Readers take the
+newest committed version, so a rerun replaces what readers see without deleting
 anything, and a job stopped half-way leaves nothing visible.
 """
 
@@ -42,17 +43,17 @@ class VersionedStore:
 
     def ledger(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.ledger_path}/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
     def commit(self, entries: list[tuple[str, str, str, str]]) -> None:
-        """Append ledger rows ``(kind, name, version, path)`` in one small write."""
+        """Add ledger rows ``(kind, name, version, path)``, which become visible together."""
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         rows = [(k, n, v, p, now) for k, n, v, p in entries]
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.ledger_path}/{new_version()}")
 
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> tuple[str, str]:
         """Write ``df`` to a fresh version folder without committing it; returns (version, path)."""

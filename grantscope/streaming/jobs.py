@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from grantscope.functions.amounts import AMOUNT_TYPE
 from grantscope.operators import bridge
 from grantscope.operators.attestations import ingest_attestations
-from grantscope.plans.donations import DONATION_COLUMNS
 from grantscope.plans.incremental import IncrementalDonationLoader
+from grantscope.plans.materialize import shared_folder
 from grantscope.plans.store import VersionedStore
-from grantscope.streaming.sources import split_tagged, tagged_union
+from grantscope.streaming.sources import TABLE_TAG, split_tagged, tagged_union
 
 DECODED_ATTESTATION_COLUMNS = [
     "uid", "destination_chain", "tx_hash", "donor", "recipient_id", "round_id", "token", "amount", "origin_address",
@@ -52,8 +52,8 @@ def decode_attestations_stream(
     entry per uid, partitioned by uid across the cluster.
     """
     ingested = ingest_attestations(attestations)
-    valid = ingested.valid.select(DECODED_ATTESTATION_COLUMNS).dropDuplicates(["uid"])
-    bad = ingested.quarantine.dropDuplicates(["uid"])
+    valid = ingested.valid.select(DECODED_ATTESTATION_COLUMNS)
+    bad = ingested.quarantine
     return [
         _available_now(valid.writeStream.format("parquet").outputMode("append"), f"{checkpoint_root}/valid").start(table_path),
         _available_now(bad.writeStream.format("parquet").outputMode("append"), f"{checkpoint_root}/quarantine").start(
@@ -96,13 +96,15 @@ def donation_merge_stream(
     names = list(streams)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        frames = split_tagged(batch, names)
-        pending = loader.prepare(f"stream-{batch_id}", frames)
-        if pending is None:
-            return
-        if on_batch is not None:
-            pending.entries.extend(on_batch(pending))
-        pending.commit()
+        # Written once, by table: each frame then reads its own part instead of running the batch again.
+        folder = shared_folder(spark)
+        batch.write.partitionBy(TABLE_TAG).parquet(folder)
+        frames = split_tagged(spark.read.schema(batch.schema).parquet(folder), names)
+        while pending := loader.prepare(f"stream-{batch_id}", frames):
+            if on_batch is not None:
+                pending.entries.extend(on_batch(pending))
+            if pending.commit():
+                return
 
     return _available_now(union.writeStream.foreachBatch(write), checkpoint).start()
 
@@ -144,7 +146,7 @@ def hourly_attestations_stream(attestations: DataFrame, store: VersionedStore, n
     No watermark drops data: late records update their hour, and the state
     holds one row per (chain, hour) plus one deduplication entry per uid.
     """
-    valid = ingest_attestations(attestations).valid.dropDuplicates(["uid"])
+    valid = ingest_attestations(attestations).valid
     hourly = valid.groupBy("destination_chain", F.window(F.timestamp_seconds("time"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("attestations"),
         F.sum("amount").cast(AMOUNT_TYPE).alias("amount_wei"),
@@ -156,7 +158,3 @@ def hourly_attestations_stream(attestations: DataFrame, store: VersionedStore, n
         upsert(store, name, batch, ["destination_chain", "hour_start"], batch_id)
 
     return _available_now(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint).start()
-
-
-def donation_columns(df: DataFrame) -> DataFrame:
-    return df.select(DONATION_COLUMNS)

@@ -12,14 +12,15 @@ def raw_ddl(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in RAW_COLUMNS[name])
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, pattern: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream the files of one raw table from ``folder``; by default files named ``<name>*.parquet``."""
-    reader = spark.readStream.schema(raw_ddl(name)).option("pathGlobFilter", pattern or f"{name}*.parquet")
+TABLE_TAG = "_table"
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one raw table from ``folder``: files, or folders of files, named ``<name>*.parquet``."""
+    reader = spark.readStream.schema(raw_ddl(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -27,7 +28,7 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     struct_types = {name: "struct<" + ",".join(f"{c}:{t}" for c, t in RAW_COLUMNS[name]) + ">" for name in streams}
     parts = []
     for name, df in streams.items():
-        cols = [F.lit(name).alias("_table")]
+        cols = [F.lit(name).alias(TABLE_TAG)]
         for other in streams:
             if other == name:
                 cols.append(F.struct(*df.columns).alias(other))
@@ -42,4 +43,4 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
 
 def split_tagged(batch: DataFrame, names) -> dict[str, DataFrame]:
     """The per-table DataFrames of one micro-batch of a tagged union."""
-    return {name: batch.where(F.col("_table") == F.lit(name)).select(f"{name}.*") for name in names}
+    return {name: batch.where(F.col(TABLE_TAG) == F.lit(name)).select(f"{name}.*") for name in names}
