@@ -8,16 +8,19 @@ entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
 from grantscope.functions.amounts import wei_to_eth
 from grantscope.operators import approx, bridge, calls, components
-from grantscope.plans import audits, export, reports, run
+from grantscope.plans import audits, export, reconciliation, reports, run
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
-from grantscope.plans.store import VersionedStore, new_version, output_root
+from grantscope.plans.store import VersionedStore, output_root
+from grantscope.sources import exports
 from grantscope.sources.tables import RawTables
 from grantscope.streaming import jobs as stream_jobs
 from grantscope.streaming import sources as stream_sources
@@ -55,6 +58,16 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, quarantine: DataFram
 
 # Decoding and ingest.
 
+def read_explorer_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions from explorer CSV downloads of every layout."""
+    return exports.read_explorer_csv(spark.read.parquet(f"{tables_dir}/export_lines.parquet"))
+
+
+def read_attestation_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw attestation records from CSV downloads."""
+    return exports.read_attestation_csv(spark.read.parquet(f"{tables_dir}/export_lines.parquet"))
+
+
 def decode_attestation_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every attestation row decoded into six fields, or the reason it cannot be."""
     w = _workload(spark, tables_dir)
@@ -145,15 +158,13 @@ def audit_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored cross-chain donation table; undecodable attestations go to a quarantine."""
     w = _workload(spark, tables_dir)
-    rows = w.combined_table.where(F.col("route") == F.lit("cross_chain"))
-    return _publish(spark, "donations/cross_chain", rows, w.attestations.quarantine)
+    return _publish(spark, "donations/cross_chain", w.cross_chain, w.attestations.quarantine)
 
 
 def same_chain_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored same-chain donation table; calls with undecodable log data go to a quarantine."""
     w = _workload(spark, tables_dir)
-    rows = w.combined_table.where(F.col("route") == F.lit("same_chain"))
-    return _publish(spark, "donations/same_chain", rows, w.call_quarantine.drop("logs"))
+    return _publish(spark, "donations/same_chain", w.same_chain, w.call_quarantine.drop("logs"))
 
 
 def combined_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,6 +206,23 @@ def recipient_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recipient_amount_stats(w.scoped, _amount_stats(w))
 
 
+def donation_summary_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fourteen headline metrics for each funding round on its own chain."""
+    w = _workload(spark, tables_dir)
+    return reports.donation_summary_by_round(w.combined_table)
+
+
+def quadratic_match_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each grantee's share of a round's matching pool under quadratic funding."""
+    return reconciliation.quadratic_match_shares(_workload(spark, tables_dir).combined_table)
+
+
+def hourly_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations and amount per hour on both routes."""
+    w = _workload(spark, tables_dir)
+    return reconciliation.hourly_donations(w.combined_table, w.attestations.valid, w.raw.pool_calls)
+
+
 def typical_entity_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of per-entity means and median of per-entity medians."""
     return reports.typical_entity_amounts(spark, _amount_stats(_workload(spark, tables_dir)))
@@ -299,6 +327,23 @@ def unmatched_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.unmatched_deposits(w.corrected_deposits, w.attestations.valid)
 
 
+def deposit_value_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each matched deposit paid in, against the amount attested for it."""
+    w = _workload(spark, tables_dir)
+    return reconciliation.deposit_value_reconciliation(w.corrected_deposits, w.attestations.valid)
+
+
+def suggest_bridge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections proposed by pairing lost deposits with lost attestations."""
+    w = _workload(spark, tables_dir)
+    return reconciliation.suggest_bridge_corrections(w.corrected_deposits, w.attestations.valid)
+
+
+def late_bridge_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits first answered as pending and later as filled."""
+    return reconciliation.late_bridge_fills(_workload(spark, tables_dir).raw.bridge_responses)
+
+
 def bridge_answer_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deposit lookups per origin chain and outcome."""
     w = _workload(spark, tables_dir)
@@ -340,10 +385,11 @@ def call_fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.call_fetch_gaps(_workload(spark, tables_dir).traced_calls)
 
 
-# Streaming jobs: each call streams the folder's raw files to completion into a fresh store.
+# Streaming jobs: each call streams the raw files that have landed since the last call into the job's store.
 
-def _stream_root(spark: SparkSession, job: str) -> str:
-    return f"{output_root(spark)}/streams/{job}/{new_version()}"
+def _stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job keeps its tables and progress for one folder of raw tables."""
+    return f"{output_root(spark)}/streams/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _read_or_empty(spark: SparkSession, store: VersionedStore, name: str, ddl: str) -> DataFrame:
@@ -353,7 +399,7 @@ def _read_or_empty(spark: SparkSession, store: VersionedStore, name: str, ddl: s
 
 def streaming_attestation_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode attestation files as they land; distinct valid rows go to the typed table, others to a quarantine."""
-    root = _stream_root(spark, "attestation_decode")
+    root = _stream_root(spark, "attestation_decode", tables_dir)
     source = stream_sources.stream_table(spark, tables_dir, "attestations")
     for q in stream_jobs.decode_attestations_stream(source, f"{root}/table", f"{root}/quarantine", f"{root}/_progress"):
         q.awaitTermination()
@@ -362,7 +408,7 @@ def streaming_attestation_decode(spark: SparkSession, tables_dir: str) -> DataFr
 
 def streaming_bridge_answer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current bridge answer per deposit up to date from streamed lookup results."""
-    root = _stream_root(spark, "bridge_answers")
+    root = _stream_root(spark, "bridge_answers", tables_dir)
     store = VersionedStore(spark, root)
     source = stream_sources.stream_table(spark, tables_dir, "bridge_responses")
     stream_jobs.bridge_answer_upsert_stream(source, store, "bridge_answers", f"{root}/_progress").awaitTermination()
@@ -377,7 +423,7 @@ FILL_MATCH_COLUMNS = [
 
 def streaming_fill_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match streamed attestations to streamed deposits and answers; late deposits complete earlier rows."""
-    root = _stream_root(spark, "fill_matching")
+    root = _stream_root(spark, "fill_matching", tables_dir)
     store = VersionedStore(spark, root)
     streams = {n: stream_sources.stream_table(spark, tables_dir, n) for n in ("attestations", "wrapper_txs", "bridge_responses")}
     raw = RawTables(spark, tables_dir)
@@ -395,7 +441,7 @@ STREAMED_RAW = [
 
 def streaming_round_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running donations and exact amount per route, destination chain and round from streamed raw tables."""
-    root = _stream_root(spark, "round_totals")
+    root = _stream_root(spark, "round_totals", tables_dir)
     store = VersionedStore(spark, root)
     streams = {n: stream_sources.stream_table(spark, tables_dir, n) for n in STREAMED_RAW}
     step = stream_jobs.round_totals_delta(store, "round_totals")
@@ -406,7 +452,7 @@ def streaming_round_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_hourly_attestations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly count and amount of distinct decoded attestations per destination chain, late records included."""
-    root = _stream_root(spark, "hourly_attestations")
+    root = _stream_root(spark, "hourly_attestations", tables_dir)
     store = VersionedStore(spark, root)
     source = stream_sources.stream_table(spark, tables_dir, "attestations")
     stream_jobs.hourly_attestations_stream(source, store, "hourly", f"{root}/_progress").awaitTermination()
@@ -430,9 +476,9 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Donors with at least 0.5% of combined donations, found from per-partition frequent values."""
+    """Donors with at least 0.5% of combined donations, from one pass that tracks frequent values."""
     combined = _workload(spark, tables_dir).combined_table
-    return approx.heavy_hitters(combined.select("donor"), "donor", 0.005, candidate_share=0.0025)
+    return approx.heavy_hitters(combined.select("donor"), "donor", 0.005)
 
 
 def linked_wallet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

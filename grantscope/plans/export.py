@@ -29,15 +29,19 @@ def export_donation_files(store: VersionedStore, combined: DataFrame, chain_labe
     """Write cross-chain, same-chain and labelled combined tables as CSV; return ``(name, rows)``.
 
     ``combined`` should already be materialized so the three writes share one
-    build.  Row counts are read back from the written folders.
+    build.  Row counts are read back from the written folders.  A rerun writes fresh folders, and
+    ``store.latest_path("exports/<name>")`` names the current one; earlier ones are never deleted here.
     """
     tables = {
         CROSS_CHAIN: combined.where(F.col("route") == CROSS_CHAIN),
         SAME_CHAIN: combined.where(F.col("route") == SAME_CHAIN),
         COMBINED: label_chains(combined, chain_labels),
     }
+    value = F.col("value_in_eth")
+    plain = F.replace(F.format_number(value, 18), F.lit(","), F.lit(""))  # a cast would print small values as 1E-9
     counts = None
     for name, df in tables.items():
+        df = df.withColumn("value_in_eth", plain)
         path = store.write(f"exports/{name}", df, fmt="csv", header="true")
         written = (
             store.spark.read.option("header", "true").csv(path)

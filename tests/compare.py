@@ -11,7 +11,7 @@ import duckdb
 
 RAW_TABLES = [
     "attestations", "wrapper_txs", "bridge_responses", "bridge_corrections", "pool_calls",
-    "call_inputs", "call_receipts", "grant_rounds", "chain_labels",
+    "call_inputs", "call_receipts", "grant_rounds", "chain_labels", "export_lines",
 ]
 
 

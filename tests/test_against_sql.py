@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 
 from grantscope import jobs
-from grantscope.plans.oracle_sql import ORACLES
+from grantscope.plans.oracle_sql import ORACLES as DONATION_ORACLES
+from grantscope.plans.reconciliation_sql import RECONCILIATION_ORACLES
 from tests.compare import assert_same, duck
 
+ORACLES = DONATION_ORACLES | RECONCILIATION_ORACLES
+
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["tables_sf001", "tables_odd"])
