@@ -488,18 +488,9 @@ def linked_wallet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("donor").isNotNull() & F.col("origin_address").isNotNull() & (F.col("donor") != F.col("origin_address"))
     )
     comp = components.connected_components(linked, "donor", "origin_address")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    per_donor = combined.where(F.col("donor").isNotNull()).groupBy(F.col("donor").alias("node")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    donations = comp.join(per_donor, "node").groupBy("component").agg(F.sum("_n").alias("donations"))
-    return (
-        comp.join(sizes, "component")
-        .join(donations, "component", "left")
-        .select(
-            F.col("node").alias("address"),
-            F.col("component").alias("group_id"),
-            "group_size",
-            F.coalesce(F.col("donations"), F.lit(0)).cast("bigint").alias("donations"),
-        )
+    per_donor = combined.where(F.col("donor").isNotNull()).groupBy(F.col("donor").alias("node")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per component, so the join back is the only step in which a giant group meets, and Spark can split that.
+    totals = comp.join(per_donor, "node", "left").groupBy("component").agg(
+        F.count(F.lit(1)).alias("group_size"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("donations")
     )
+    return comp.join(totals, "component").select(F.col("node").alias("address"), F.col("component").alias("group_id"), "group_size", "donations")

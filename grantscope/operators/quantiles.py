@@ -12,8 +12,9 @@ without ever gathering a whole group:
 3. Count weight per ``(keys, slice)``; a running sum over the slices of each
    group (at most the number of possible slices per group, a fixed bound)
    gives each slice its first rank.
-4. Keep only slices holding a wanted rank, rank the values inside them with a
-   window over ``(keys, slice)`` (bounded by one slice), and pick the values.
+4. Cut the slices that hold a wanted rank into even parts, and do the same
+   with those, so that a hot group of nearly equal values is split as well.
+5. Rank the values inside the parts that hold a wanted rank, and pick them.
 
 The result is the same as an exact sort: quantile ``q`` of ``n`` values is
 ``v[lo] + (v[hi] - v[lo]) * frac`` with ``pos = q * (n - 1)``.
@@ -22,12 +23,15 @@ The result is the same as an exact sort: quantile ``q`` of ``n`` values is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Slices per decade of magnitude: values within a factor of 10^(1/SLICES_PER_DECADE) share a slice.
 SLICES_PER_DECADE = 10_000
+PARTS_PER_SLICE = 4096
 _SIGN_OFFSET = 10_000_000
 
 
@@ -53,6 +57,17 @@ def _rank_columns(probs: Sequence[float]) -> dict[str, Column]:
     return cols
 
 
+def _with_start(slices: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add the rank at which each slice of weight ``_m`` begins and ends, from ``_base`` on."""
+    running = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ended = slices.withColumn("_end", F.col("_base") + F.sum("_m").over(running))
+    return ended.withColumn("_start", F.col("_end") - F.col("_m"))
+
+
+def _holds_any(ranks: Sequence[str]) -> Column:
+    return reduce(or_, [(F.col(c) >= F.col("_start")) & (F.col(c) < F.col("_end")) for c in ranks])
+
+
 def group_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -75,27 +90,25 @@ def group_quantiles(
         .agg(F.count(F.lit(1)).alias("_w"))
         .withColumn("_s", magnitude_slice(F.col("_v"), per_decade))
     )
-    slices = weighted.groupBy(*keys, "_s").agg(F.sum("_w").alias("_m"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slices = slices.withColumns(
-        {"_end": F.sum("_m").over(running), "_n": F.sum("_m").over(by_group)}
-    ).withColumn("_start", F.col("_end") - F.col("_m"))
-    slices = slices.withColumns(_rank_columns(probs))
-
-    def inside(rank: Column) -> Column:
-        return (rank >= F.col("_start")) & (rank < F.col("_end"))
-
+    slices = weighted.groupBy(*keys, "_s").agg(F.sum("_w").alias("_m"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    total = F.sum("_m").over(Window.partitionBy(*keys))
+    ranked = _with_start(slices.withColumns({"_n": total, "_base": F.lit(0)}), keys, "_s").withColumns(_rank_columns(probs))
     rank_cols = [c for i in range(len(probs)) for c in (f"_lo{i}", f"_hi{i}")]
-    wanted = F.lit(False)
-    for c in rank_cols:
-        wanted = wanted | inside(F.col(c))
-    targets = slices.where(wanted).select(*keys, "_s", "_start", "_n", *rank_cols)
-
-    # Rank values inside the wanted slices only; each window partition is one slice.
-    picked = weighted.join(targets, [*keys, "_s"], "inner")
-    in_slice = Window.partitionBy(*keys, "_s").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = picked.withColumn("_upto", F.col("_start") + F.sum("_w").over(in_slice))
+    targets = ranked.where(_holds_any(rank_cols)).select(*keys, "_s", F.col("_start").alias("_base"), "_n", "_min", "_max", *rank_cols)
+
+    # Nearly equal values all lie in one slice, so the wanted ones are cut again, evenly from their least to greatest value.
+    place = (F.col("_v") - F.col("_min")).cast("double") / (F.col("_max") - F.col("_min")).cast("double")
+    part = F.when(F.col("_max") > F.col("_min"), F.floor(place * F.lit(PARTS_PER_SLICE))).otherwise(0).cast("bigint")
+    inner = [*keys, "_s"]
+    near = weighted.join(targets, inner).withColumn("_t", part)
+    carried = ["_base", "_n", *rank_cols]
+    parts = near.groupBy(*inner, "_t").agg(F.sum("_w").alias("_m"), *[F.max(c).alias(c) for c in carried])
+    chosen = _with_start(parts, inner, "_t").where(_holds_any(rank_cols)).select(*inner, "_t", "_start")
+
+    # Rank values inside the wanted parts only; each window partition is one part.
+    picked = near.join(chosen, [*inner, "_t"])
+    in_part = Window.partitionBy(*inner, "_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = picked.withColumn("_upto", F.col("_start") + F.sum("_w").over(in_part))
     picked = picked.withColumn("_from", F.col("_upto") - F.col("_w"))
     holds = {c: F.when((F.col(c) >= F.col("_from")) & (F.col(c) < F.col("_upto")), F.col("_v")) for c in rank_cols}
     values = picked.select(*keys, "_n", *[expr.alias(c) for c, expr in holds.items()])

@@ -27,3 +27,22 @@ def test_fixed_dimensions_are_broadcast(spark, tables_odd):
     w.eligible_attestations.collect()
     final = w.eligible_attestations._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final or "BroadcastExchange" in final or "Broadcast" in final
+
+
+def test_reports_read_only_their_columns(spark, tables_odd):
+    from grantscope import jobs
+
+    text = plan_text(jobs.chain_flow_edges(spark, tables_odd))
+    read = text[text.index("ReadSchema") :]
+    assert "origin_chain" in read and "attester" not in text and "data:string" not in read
+
+
+def test_each_donation_table_reads_its_own_side(spark, tables_odd):
+    w = DonationWorkload(spark, tables_odd)
+    same, cross = input_files(w.same_chain), input_files(w.cross_chain)
+    assert not any("attestations" in x or "wrapper_txs" in x for x in same)
+    assert not any("pool_calls" in x for x in cross)
+
+
+def input_files(df) -> list[str]:
+    return list(df.inputFiles())
