@@ -119,14 +119,14 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
             counts = np.concatenate([_unpack(x.as_py(), np.uint32) for x in answers.sort_by("part")["counts"]]).astype(np.int64)
             text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
             grams = ngrams(words, order, bits)
-            known = np.unique(np.concatenate(grams))
-            known = known[known > 0]
+            known, place = np.unique(np.concatenate(grams), return_inverse=True)
+            if not known[0]:  # stands for a text that is too short, and was not asked for
+                counts = np.concatenate([[0], counts])
             others = []
-            for hashes in grams:
+            for hashes, corpus_counts in zip(grams, np.split(counts[place], order)):
                 # What is left of the corpus count without the document's own n-grams.
-                _, place, repeats = np.unique(mix(hashes ^ (text * MULTIPLIER)), return_inverse=True, return_counts=True)
-                left = counts[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] - repeats[place]
-                others.append(np.where(hashes > 0, left, 0))
+                _, own, repeats = np.unique(mix(hashes ^ (text * MULTIPLIER)), return_inverse=True, return_counts=True)
+                others.append(np.where(hashes > 0, corpus_counts - repeats[own], 0))
             everywhere = total - sizes[text.astype(np.int64)]
             best = np.log(np.maximum(others[0], 1)) - np.log(np.maximum(everywhere, 1)) + (order - 1) * np.log(backoff)
             for n in range(1, order):

@@ -55,7 +55,7 @@ def split_words(texts: pa.Array) -> Words:
 def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word, in text order."""
     digest = xxhash.xxh3_64_intdigest
-    table = np.fromiter(map(digest, words.vocabulary.to_pylist()), np.uint64, len(words.vocabulary))
+    table = np.fromiter(map(digest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64, len(words.vocabulary))
     return table[words.codes]
 
 
