@@ -21,7 +21,7 @@ OTHERS = {
     "links": [
         '<nav>', '<nav class="menu">', '<div class="nav">', '<div id="menu">', '<ul class="navigation">', '<div class="breadcrumbs">', '<div role="navigation">',
         '<div class="related">', '<section class="recommended">', '<div class="tags">', '<div class="pagination">', '<aside class="links">', '<div class="toc">',
-        '<div class="social">', '<div class="share-buttons">', '<nav class="breadcrumb">', '<div class="most-read">', '<div class="topbar">', '<ul class="menu">', '<p class="tags">',
+        '<div class="social">', '<div class="share-buttons">', '<nav class="breadcrumb">', '<div class="most-read">', '<div class="topbar">', '<ul class="menu">', '<p class="tags">', '<td class="nav">',
     ],
     "text": [
         '<header>', '<header>', '<header>', '<header class="site-header">', '<div id="header">', '<div class="masthead">', '<div class="ad">', '<div class="ads">', '<div class="advert">',
@@ -64,13 +64,15 @@ def _region(opening: str, inner: str, label: str) -> str:
 
 
 def labelled_pages() -> list[str]:
-    """One page for each pair of an article container and an article, with changing regions around and inside it."""
-    regions = {kind: cycle([_region(x, _FILLS[kind], "other") for x in openings]) for kind, openings in OTHERS.items()}
+    """Three pages for each pair of an article container and an article, with changing regions around and inside it."""
+    # Half of the regions hold plain words alone, so that their names count whatever is in them.
+    regions = {kind: cycle([_region(x, fill, "other") for fill in (_FILLS[kind], "Some words") for x in openings]) for kind, openings in OTHERS.items()}
     pages = []
-    for body in _BODIES:
+    for body in 3 * _BODIES:
         for opening in ARTICLES:
             take = {kind: [next(x) for _ in range(3)] for kind, x in regions.items()}
-            inside = body.replace("</p>", "</p>" + take["text"][0], 1) if len(pages) % 2 else body
+            within = take[("text", "links", "text", "form")[len(pages) % 4]][0]
+            inside = body.replace("</p>", "</p>" + within, 1) if len(pages) % 5 else body
             inside += (take["links"][0] + take["comments"][0]) * (len(pages) % 3 == 0)
             article = _region(opening, inside, "main")
             around = take["text"][1] + take["links"][1] + take["form"][0], take["text"][2] + take["comments"][1] + take["form"][1] + take["footer"][0]

@@ -151,7 +151,7 @@ class Model(NamedTuple):
     stays: dict[str, float]
 
 
-def train(pages: Iterable[str], steps: int = 1500, shrink: float = 1e-4) -> Model:
+def train(pages: Iterable[str], steps: int = 12, shrink: float = 1e-5) -> Model:
     """Fit potentials to labelled pages.
 
     An element's ``data-region`` is ``main`` or ``other`` and holds for what it contains until another one
@@ -174,9 +174,11 @@ def train(pages: Iterable[str], steps: int = 1500, shrink: float = 1e-4) -> Mode
     for row, (names, _) in enumerate(children):
         seen[row, [place[x] for x in names]] = 1
     weights = np.zeros(len(place))
-    for _ in range(steps):
-        wrong = 1 / (1 + np.exp(-seen @ weights)) - left
-        weights -= 4 * (seen.T @ wrong / len(left) + shrink * weights)
+    for _ in range(steps):  # Newton's method for logistic regression
+        odds = 1 / (1 + np.exp(-seen @ weights))
+        slope = seen.T @ (odds - left) / len(left) + shrink * weights
+        bend = (seen.T * (odds * (1 - odds))) @ seen / len(left) + shrink * np.eye(len(place))
+        weights -= np.linalg.solve(bend, slope)
     within, beyond = len(children), nodes - len(children)
 
     def ratio(name: str) -> float:
