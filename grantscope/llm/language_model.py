@@ -63,7 +63,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for number, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            # Texts are stored and then shuffled, so they are worth compressing well.
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))) as writer:
                 writer.write_batch(part)
             rows = [[first + number], [len(split_words(part.column("text")).codes)], [sink.getvalue().to_pybytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array(rows[2], pa.binary())], ["block", "words", "rows"])
