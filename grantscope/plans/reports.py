@@ -18,6 +18,7 @@ from grantscope.operators.histogram import equal_width_histogram
 from grantscope.operators.quantiles import group_median
 from grantscope.operators.ranking import top_rows_per_scope
 from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, SCOPES
+from grantscope.plans.materialize import materialize
 
 ETH_PLACES = 6
 ENTITIES = {"donor": "donor", "recipient": "recipient_id"}
@@ -192,7 +193,7 @@ def donation_summary(spark: SparkSession, stats: DataFrame) -> DataFrame:
 def donation_summary_by_round(combined: DataFrame) -> DataFrame:
     """The headline metrics per destination chain and round."""
     rounds = combined.select(F.struct("destination_chain", "round_id").alias("scope"), "amount", *ENTITIES.values())
-    stats = level_stats(entity_levels(rounds, with_scope_level=True))
+    stats = materialize(level_stats(entity_levels(rounds, with_scope_level=True)))  # read several times below
     return headline_metrics(stats).select("scope.*", *SUMMARY_METRICS)
 
 
