@@ -71,10 +71,10 @@ def test_pieces_hold_every_token_once(odd_documents):
 def test_sequences_are_full():
     sizes = np.array([5000, 3, 700, 2048, 1, 1500, 1100])
 
-    class NoIndex:
-        neighbours = staticmethod(lambda text: np.array([x for x in range(7) if x != text]))
+    def neighbours(seeds, free, most):
+        return [np.array([x for x in np.flatnonzero(free) if x != seed][:most], int) for seed in seeds]
 
-    pieces = list(packing.pack(sizes, NoIndex()))
+    pieces = list(packing.pack(sizes, neighbours))
     filled = Counter()
     for piece in pieces:
         assert piece.offset == filled[piece.sequence]
@@ -83,6 +83,38 @@ def test_sequences_are_full():
     assert sum(filled.values()) == sizes.sum()
 
 
+def test_neighbours_are_sought_in_all_shards_by_all_words(spark, documents, monkeypatch):
+    draw = random.Random(5)
+    # Made-up texts: long enough that most shared words are not among the rarest.
+    texts = [[f"w{int(draw.paretovariate(0.6)) % 400}" for _ in range(draw.randint(30, 200))] for _ in range(60)]
+    asked = []
+    whole = packing.Search.neighbours
+
+    def watched(self, seeds, free, most):
+        asked.append((seeds, free.copy(), whole(self, seeds, free, 5)))
+        return whole(self, seeds, free, most)
+
+    monkeypatch.setattr(packing.Search, "neighbours", watched)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    packing.pack_documents(documents([" ".join(x) for x in texts]).repartition(6, "doc_id").sortWithinPartitions("doc_id"), path).count()
+    placed = documents([" ".join(x) for x in texts]).repartition(6, "doc_id").sortWithinPartitions("doc_id").collect()
+    texts = [row.text.split() for row in placed]
+    held, mean = Counter(x for text in texts for x in set(text)), sum(map(len, texts)) / len(texts)
+
+    def bm25(seed, text):
+        times, total = Counter(texts[text]), 0.0
+        for word in set(texts[seed]) & set(times):
+            rarity = np.log1p((len(texts) - held[word] + 0.5) / (held[word] + 0.5))
+            total += rarity * times[word] * 2.2 / (times[word] + 1.2 * (0.25 + 0.75 * len(texts[text]) / mean))
+        return total
+
+    assert asked
+    for seeds, free, found in asked:
+        for seed, texts_found in zip(seeds, found):
+            want = sorted((bm25(seed, x) for x in np.flatnonzero(free)), reverse=True)[:5]
+            assert [bm25(seed, x) for x in texts_found] == pytest.approx(want, rel=1e-5)
+
+
 def test_archives_give_back_pages_and_revisits(spark):
     html = ["<p>a</p>", "x\r\n\r\ny", "<p>a</p>", None, "", "é漢🙂", "<p>a</p>"]
     table = spark.createDataFrame([(n, f"http://a/{n}\r\nb" if n else None, x) for n, x in enumerate(html)], PAGES)
