@@ -31,7 +31,9 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img".split()
 )
 #: Elements whose text is never shown as part of the page.
-UNSEEN = frozenset("head title script style noscript template svg math iframe object audio video canvas".split())
+UNSEEN = frozenset("title script style noscript template svg math iframe object audio video canvas".split())
+#: Elements that a head can hold; any other one, or text, ends it, since both ``</head>`` and ``<body>`` may be left out.
+HEAD = frozenset("title meta link base script style noscript template".split())
 #: Opening one of these ends an open element of the named kinds, unless a container stands between them.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -61,6 +63,7 @@ class _Reader(HTMLParser):
         self.linked: list[int] = [0]
         self.open: list[tuple[str, int]] = [("", 0)]
         self.unseen = self.links = 0
+        self.head = False
 
     def _break(self) -> None:
         if self.runs[-1][1]:
@@ -69,10 +72,15 @@ class _Reader(HTMLParser):
             self.runs[-1] = (self.open[-1][1], self.runs[-1][1])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "head":
+            self.head = True
+            return
         if tag == "body":
             self.unseen = 0
+        if not self.unseen and tag not in HEAD:
+            self.head = False
+        if tag == "br":
+            self.handle_data(" ")
         self.unseen += tag in UNSEEN
         if tag in VOID or tag in UNSEEN:
             if tag == "hr":
@@ -103,7 +111,9 @@ class _Reader(HTMLParser):
         self._break()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in UNSEEN:
+        if tag == "head":
+            self.head = False
+        elif tag in UNSEEN:
             self.unseen = max(0, self.unseen - 1)
         elif tag == "a":
             self.links = max(0, self.links - 1)
@@ -116,7 +126,9 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if not self.unseen and data.strip(" \t\n\f\r"):
+            self.head = False
+        if not self.unseen and not self.head:
             self.runs[-1][1].append(data)
             if self.links:
                 self.linked[self.open[-1][1]] += len(data)

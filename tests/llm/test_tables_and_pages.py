@@ -177,6 +177,13 @@ def test_page_text_blocks(spark):
     assert found[2] == ("", 0)
 
 
+@pytest.mark.parametrize("body", ["<p>One</p><p>Two</p>", "One<p>Two</p>", "</head><p>One</p><p>Two</p>", "<body><p>One</p><p>Two</p>"])
+def test_head_ends_without_its_end_tag(body):
+    # Made-up page.
+    page = pages.read_page(f"<html><head>\n<meta charset=utf-8><title>T</title><noscript><img src=x>no</noscript><style>p {{}}</style>\n{body}")
+    assert [x for x in ("".join(texts).strip() for _, texts in page.runs) if x] == ["One", "Two"]
+
+
 def test_path_rules_and_mined_rules(spark):
     address = {
         1: "https://A.Example.ORG/es/1", 2: "http://example.org/en/12?x", 3: "http://other.org", 4: "http://b.org/es/", 5: "http://x.com/de/1",
