@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grantscope.operators import attestations as att_ops
 from grantscope.functions.amounts import wei_to_eth
 from grantscope.operators import approx, bridge, calls, components
-from grantscope.plans import audits, export, reconciliation, reports, run
+from grantscope.plans import audits, downloads, export, reconciliation, reports, run
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
 from grantscope.plans.store import VersionedStore, output_root
@@ -172,6 +172,16 @@ def combined_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, "donations/combined", _workload(spark, tables_dir).combined_table)
 
 
+def donations_from_downloads(spark: SparkSession, folder: str, stored: dict[str, DataFrame]) -> DataFrame:
+    """The combined donation table from a folder of downloaded CSV files, stored with what could not be decoded.
+
+    ``stored`` holds the bridge's and the chain nodes' answers, corrections and rounds; see ``downloads.downloaded_workload``.
+    """
+    w = downloads.downloaded_workload(spark, folder, stored)
+    _store(spark).write("quarantine/downloads/calls", w.call_quarantine.drop("logs"))
+    return _publish(spark, "downloads/donations", w.combined, w.attestations.quarantine)
+
+
 def export_donation_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three donation tables written as CSV folders with a header; one row per folder."""
     w = _workload(spark, tables_dir)

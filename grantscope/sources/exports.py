@@ -1,4 +1,4 @@
-"""Typed tables from downloaded CSV exports that are stored line by line.
+"""Typed tables from downloaded CSV exports, read from a folder or stored line by line.
 
 Columns are found by the names in each file's header, so files of different
 layouts can be read together.  Files overlap, and a record that several of them
@@ -7,34 +7,66 @@ hold is kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope.functions.amounts import AMOUNT_TYPE, eth_text_to_wei, wei_text_to_wei
 
-#: Most fields that are looked at in a line; the widest known layout has 17.
-MOST_FIELDS = 32
 BYTE_ORDER_MARK = "﻿"
+#: One field of a CSV line and what ends it; a quoted field doubles the quotes inside it.
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*)(?:,|$)'
+#: Columns that every header of some layout has, and no row has as a value.
+HEADER_NAMES = ("Txhash", "txid")
 
 
 def _fields(line: Column) -> Column:
-    """Fields of a CSV line as an array; a carriage return at its end belongs to none of them."""
-    schema = ", ".join(f"_{n} string" for n in range(MOST_FIELDS))
-    parsed = F.from_csv(F.regexp_replace(line, r"\r\z", ""), schema, {"escape": '"'})
-    return F.array(*[F.nullif(parsed[f"_{n}"], F.lit("")) for n in range(MOST_FIELDS)])
+    """Fields of a CSV line, quotes included, however many there are; a carriage return at its end belongs to none of them."""
+    return F.regexp_extract_all(F.regexp_replace(line, r"\r\z", ""), F.lit(FIELD), F.lit(1))
+
+
+def _unquoted(field: Column) -> Column:
+    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) > 1)
+    return F.when(quoted, F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _names(line: Column) -> Column:
+    return F.transform(_fields(F.regexp_replace(line, f"\\A{BYTE_ORDER_MARK}", "")), _unquoted)
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, source, chain_id, line_no, line)`` for the CSV files below ``folder``.
+
+    Files lie in ``source=<wrapper, pool or attestations>/chain_id=<chain>`` or deeper, under any name.  ``line_no`` is 1
+    for a file's header, which is known by its names, and 2 for all other lines.
+    """
+    files = spark.read.option("lineSep", "\n").text(folder)
+    maybe = F.lit(False)
+    for name in HEADER_NAMES:
+        maybe = maybe | F.contains("value", F.lit(name))
+    header = maybe & F.arrays_overlap(_names(F.col("value")), F.array(*map(F.lit, HEADER_NAMES)))
+    return files.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("source").cast("string").alias("source"),
+        F.col("chain_id").cast("bigint").alias("chain_id"),
+        F.when(header, 1).otherwise(2).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
 
 
 def by_header(lines: DataFrame) -> DataFrame:
-    """``lines(file_id, source, chain_id, line_no, line)`` without headers, and with ``value``: a map from column name to text."""
-    clean = F.regexp_replace("line", f"\\A{BYTE_ORDER_MARK}", "")
-    headers = lines.where(F.col("line_no") == 1).select("file_id", _fields(clean).alias("_names"))
-    named = F.filter(F.arrays_zip(F.col("_names").alias("name"), _fields(F.col("line")).alias("text")), lambda x: x["name"].isNotNull())
-    return lines.where(F.col("line_no") > 1).join(headers, "file_id").select("source", "chain_id", F.map_from_entries(named).alias("value"))
+    """``lines(file_id, source, chain_id, line_no, line)`` without headers, and with the ``names`` and ``fields`` of each line."""
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_id").agg(F.min(_names(F.col("line"))).alias("names"))
+    return lines.where(F.col("line_no") > 1).join(headers, "file_id").select("source", "chain_id", "names", _fields(F.col("line")).alias("fields"))
+
+
+def value(name: str) -> Column:
+    """The field below the first column called ``name``; null if it is empty or the file has no such column."""
+    at = F.array_position("names", F.lit(name)).cast("int") - 1
+    return F.nullif(_unquoted(F.get("fields", at)), F.lit(""))
 
 
 def read_explorer_csv(lines: DataFrame) -> DataFrame:
     """Transactions of wrapper and pool exports, one row per source, chain and hash, whatever their method or status."""
-    value = lambda name: F.col("value")[name]
     rows = by_header(lines.where(F.col("source").isin("wrapper", "pool"))).select(
         "source",
         "chain_id",
@@ -46,12 +78,11 @@ def read_explorer_csv(lines: DataFrame) -> DataFrame:
         value("Status").alias("tx_status"),
         value("Method").alias("method"),
     )
-    return rows.dropDuplicates(["source", "chain_id", "tx_hash"])
+    return rows.where(F.col("tx_hash").isNotNull()).dropDuplicates(["source", "chain_id", "tx_hash"])
 
 
 def read_attestation_csv(lines: DataFrame) -> DataFrame:
     """Attestation records as downloaded, one row per id."""
-    value = lambda name: F.col("value")[name]
     rows = by_header(lines.where(F.col("source") == "attestations")).select(
         value("id").alias("uid"),
         "chain_id",
@@ -59,4 +90,4 @@ def read_attestation_csv(lines: DataFrame) -> DataFrame:
         value("time").try_cast("bigint").alias("time"),
         value("timeCreated").try_cast("bigint").alias("time_created"),
     )
-    return rows.dropDuplicates(["uid"])
+    return rows.where(F.col("uid").isNotNull()).dropDuplicates(["uid"])
