@@ -77,6 +77,16 @@ class VersionedStore:
         )
         return row["v"]["path"] if row and row["v"] else None
 
+    def newest(self, kind: str) -> str | None:
+        """Version of the newest ledger row of one kind."""
+        return self.ledger().where(F.col("kind") == kind).agg(F.max("version")).first()[0]
+
+    def current_parts(self, name: str) -> dict[int, str]:
+        """Folder of each part of a table that is stored in parts; empty parts are left out."""
+        rows = self.ledger().where((F.col("kind") == "part") & F.startswith("name", F.lit(f"{name}#")))
+        latest = rows.groupBy("name").agg(F.max(F.struct("version", "path")).alias("v")).select("name", "v.path").collect()
+        return {int(r["name"].rpartition("#")[2]): r["path"] for r in latest if r["path"]}
+
     def read(self, name: str, fmt: str = "parquet", schema: str | None = None, **options) -> DataFrame | None:
         path = self.latest_path(name)
         if path is None:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
+from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
 from grantscope.plans.materialize import shared_folder
 from grantscope.plans.store import VersionedStore
@@ -18,22 +21,34 @@ def test_commits_of_concurrent_writers_are_all_visible(spark):
 
 
 def test_merged_batches_equal_a_full_build_though_loaders_interleave(spark, tables_odd):
-    from pyspark.sql import functions as F
-
     raw = RawTables(spark, tables_odd)
 
     def part(n):
         frames = {name: getattr(raw, name) for name in RAW_COLUMNS}
         return {name: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == n) for name, df in frames.items()}
 
-    def full(n):
-        return {name: getattr(raw, name) for name in RAW_COLUMNS} if n is None else part(n)
-
-    store, whole = VersionedStore(spark, shared_folder(spark)), VersionedStore(spark, shared_folder(spark))
+    store = VersionedStore(spark, shared_folder(spark))
     loader = IncrementalDonationLoader(spark, store)
     waiting = loader.prepare("b", part(1))
     loader.load("a", part(0))
     assert not waiting.commit()  # the table it was built for is no longer the newest
     merged = loader.load("b", part(1))
-    built = IncrementalDonationLoader(spark, whole).load("all", full(None))
-    assert merged.exceptAll(built).isEmpty() and built.exceptAll(merged).isEmpty()
+    built = DonationWorkload(spark, tables_odd).combined
+    assert not merged.isEmpty() and merged.exceptAll(built).isEmpty() and built.exceptAll(merged).isEmpty()
+
+
+def test_small_batch_rewrites_only_the_parts_of_its_keys(spark, tables_odd):
+    raw = RawTables(spark, tables_odd)
+    matched = DonationWorkload(spark, tables_odd).cross_chain.where("tx_hash_origin IS NOT NULL").orderBy("uid").first()
+    late = F.lower("txhash") == matched["tx_hash_origin"]
+    first = {name: getattr(raw, name) for name in RAW_COLUMNS}
+    store = VersionedStore(spark, shared_folder(spark))
+    loader = IncrementalDonationLoader(spark, store)
+    loader.load("first", first | {"wrapper_txs": raw.wrapper_txs.where(~late)})
+    before = loader.table().where(F.col("uid") == matched["uid"]).collect()
+    assert matched["tx_hash_origin"] not in [r["tx_hash_origin"] for r in before]
+    table = loader.load("late deposit", {"wrapper_txs": raw.wrapper_txs.where(late)})
+    rewritten = store.ledger().where((F.col("kind") == "part") & (F.col("version") == store.newest("part")))
+    assert sorted(r["name"].partition("#")[0] for r in rewritten.collect()) == ["donations/cross_chain", "fills"]
+    built = DonationWorkload(spark, tables_odd).combined
+    assert table.exceptAll(built).isEmpty() and built.exceptAll(table).isEmpty()
