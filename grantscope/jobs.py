@@ -41,7 +41,7 @@ def _workload(spark: SparkSession, tables_dir: str) -> DonationWorkload:
 
 def _amount_stats(w: DonationWorkload) -> DataFrame:
     """Per-scope, per-entity and per-origin amount statistics, computed once per raw folder and application."""
-    return w.shared_table("amount_stats", lambda: reports.amount_stats(w.scoped))
+    return w.shared_table("amount_stats", lambda: reports.amount_stats(w.combined_table))
 
 
 def _store(spark: SparkSession) -> VersionedStore:

@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 
 from grantscope.functions.amounts import wei_to_eth
 
-HALF = Decimal(10**20)
+#: Amounts are divided in two halves of as many digits, since a quotient of the widest type loses digits.
+HALF = Decimal(10**19)
 
 
-def _product(value: Column, factor: Column) -> Column:
-    """``value * factor`` as high and low halves, for products beyond what a decimal holds; they compare in order."""
-    half = F.lit(HALF).cast("decimal(21,0)")
-    whole = lambda x: ((x - x % half) / half).cast("decimal(20,0)")  # leaves no fraction to round
-    times = factor.cast("decimal(10,0)")
-    low = (value % half).cast("decimal(20,0)") * times
-    return F.struct((whole(value) * times + whole(low)).cast("decimal(31,0)").alias("high"), (low % half).cast("decimal(21,0)").alias("low"))
+def _divided(value: Column, by: int) -> Column:
+    """``value`` divided by ``by`` and rounded down, exact for all that the type holds."""
+    half = F.lit(HALF).cast("decimal(20,0)")
+    high = ((value - value % half) / half).cast("decimal(20,0)")
+    low = (high % by * half + value % half).cast("decimal(22,0)")
+    down = lambda x: ((x - x % by) / by).cast("decimal(20,0)")
+    return (down(high) * half + down(low)).cast("decimal(38,0)")
+
+
+def bin_starts(low: Column, high: Column, bins: int) -> Column:
+    """Smallest integer of each of ``bins`` equal parts of the range, and of what would follow the last."""
+    span = high - low
+    rest = span % bins
+    whole = _divided(span, bins)
+    start = lambda n: low + whole * n.cast("decimal(5,0)") + F.ceil(rest * n / bins).cast("decimal(10,0)")
+    return F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda n: start(n).cast("decimal(38,0)"))
 
 
 def equal_width_histogram(
@@ -36,15 +46,16 @@ def equal_width_histogram(
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
     bounds = vals.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    starts = bounds.withColumn("_starts", bin_starts(F.col("_lo"), F.col("_hi"), bins))
     span = F.col("_hi") - F.col("_lo")
     offset = F.col("_x") - F.col("_lo")
-    # A double is within one bin of the right one; exact products tell which edge the value has reached.
+    # A double is within one bin of the right one; the exact starts tell which bin the value has reached.
     guess = F.floor(offset.cast("double") * F.lit(float(bins)) / span.cast("double")).cast("int")
-    reached = lambda edge: (_product(offset, F.lit(bins)) >= _product(span, edge)).cast("int")
+    reached = lambda edge: F.coalesce(F.col("_x") >= F.get("_starts", edge), F.lit(False)).cast("int")
     exact = guess - 1 + F.when(guess > 0, reached(guess)).otherwise(1) + reached(guess + 1)
     bin_expr = F.when(span == 0, F.lit(0)).otherwise(F.least(exact, F.lit(bins - 1))).cast("int")
     counts = (
-        vals.join(bounds, keys)
+        vals.join(starts, keys)
         .withColumn("bin", bin_expr)
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -75,8 +75,9 @@ def group_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     per_decade: int = SLICES_PER_DECADE,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Exact interpolated quantiles of non-null ``value`` per group.
+    """Exact interpolated quantiles of non-null ``value`` per group; a row counts ``weight`` times, or once.
 
     Returns ``keys``, ``n`` (non-null values) and one double column per
     probability, named by ``names`` (default ``q<i>``).  Groups without
@@ -87,7 +88,7 @@ def group_quantiles(
     weighted = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_w"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
         .withColumn("_s", magnitude_slice(F.col("_v"), per_decade))
     )
     slices = weighted.groupBy(*keys, "_s").agg(F.sum("_w").alias("_m"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
@@ -124,6 +125,6 @@ def group_quantiles(
     return agg.select(*keys, "n", *out)
 
 
-def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median (mean of the two middle values for even counts) of ``value`` per group."""
-    return group_quantiles(df, keys, value, [0.5], [name]).drop("n")
+    return group_quantiles(df, keys, value, [0.5], [name], weight=weight).drop("n")

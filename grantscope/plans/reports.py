@@ -1,23 +1,26 @@
 """Reports over the donation tables, for every scope at once.
 
-Each report reads the scoped donation rows (every donation tagged with its
-route and with ``combined``), so the three tables cost one scan and one
-aggregation keyed by ``scope``.  Amounts are summed as exact wei and turned
+Counting reports read the scoped donation rows (every donation tagged with its
+route and with ``combined``).  Reports on amounts count equal amounts per route and
+group first, and derive ``combined`` from these tallies.  Amounts are summed as exact wei and turned
 into ETH doubles only at the end.  Medians use the skew-safe exact
 quantile operator, so a hot donor or chain is never gathered into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantscope.functions.amounts import wei_to_eth
+from grantscope.functions.amounts import AMOUNT_TYPE, wei_to_eth
 from grantscope.functions.labels import fixed_decimals, percent_fixed, percent_trimmed, share_of_total
 from grantscope.operators.histogram import equal_width_histogram
 from grantscope.operators.quantiles import group_median
 from grantscope.operators.ranking import top_rows_per_scope
-from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, SCOPES
+from grantscope.plans.donations import COMBINED, CROSS_CHAIN, SAME_CHAIN, SCOPES
 from grantscope.plans.materialize import materialize
 
 ETH_PLACES = 6
@@ -32,33 +35,42 @@ def scope_frame(spark: SparkSession, extra: dict[str, list[str]] | None = None)
     return spark.createDataFrame([(s, v) for s in SCOPES for v in values], f"scope string, {name} string")
 
 
-def entity_levels(scoped: DataFrame, with_scope_level: bool = False, with_origin_level: bool = False) -> DataFrame:
-    """Amount rows tagged by ``level`` and the group ``key`` within it, from one scan of ``scoped``.
+#: What groups a donation at each level, as SQL.
+LEVELS = {"all": "''", "origin": "CAST(origin_chain AS STRING)"} | ENTITIES
+TALLY_KEYS = ["level", "scope", "key", "amount"]
+
+
+def amount_tallies(donations: DataFrame, scope: str = "route", levels: Sequence[str] = tuple(LEVELS)) -> DataFrame:
+    """How many ``donations`` of each ``amount`` there are per ``level``, ``scope`` and ``key``.
 
-    Levels: 'donor' and 'recipient' (non-null entity), optionally 'all' (one
-    group per scope, key '') and 'origin' (non-null origin chain as text).
+    Levels: 'all' (one group per scope, key ''), 'origin' (non-null origin chain as text), 'donor' and 'recipient'
+    (non-null entity).  Each level is grouped from a scan of its own columns.  Totals, means and exact medians
+    follow from tallies, and tallies of separate donations add up (see :func:`merged_tallies`).
     """
-    levels = []
-    if with_scope_level:
-        levels.append(("all", F.lit("")))
-    if with_origin_level:
-        levels.append(("origin", F.col("origin_chain").cast("string")))
-    levels += [(entity, F.col(col)) for entity, col in ENTITIES.items()]
-    tagged = F.array(*[F.struct(F.lit(name).alias("level"), key.alias("key")) for name, key in levels])
-    return (
-        scoped.select("scope", "amount", F.explode(tagged).alias("_l"))
-        .select(F.col("_l.level").alias("level"), "scope", F.col("_l.key").alias("key"), "amount")
-        .where(F.col("key").isNotNull())
-    )
+    parts = []
+    for level in levels:
+        rows = donations.select(F.lit(level).alias("level"), F.col(scope).alias("scope"), F.expr(LEVELS[level]).alias("key"), "amount")
+        parts.append(rows.where(F.col("key").isNotNull()).groupBy(*TALLY_KEYS).agg(F.count(F.lit(1)).alias("donations")))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def level_stats(levels: DataFrame) -> DataFrame:
-    """Per (level, scope, key): rows, non-null amounts, total and mean in ETH, and exact median in ETH, in one quantile pass."""
+def merged_tallies(tallies: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``tallies`` after some donations, given by their own tallies, were added and others removed."""
+    less = removed.withColumn("donations", -F.col("donations"))
+    changed = tallies.unionByName(added).unionByName(less).groupBy(*TALLY_KEYS).agg(F.sum("donations").alias("donations"))
+    return changed.where(F.col("donations") != 0)
+
+
+def level_stats(tallies: DataFrame) -> DataFrame:
+    """Per (level, scope, key): rows, non-null amounts, total and mean in ETH, and exact median in ETH."""
     keys = ["level", "scope", "key"]
-    sums = levels.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("donations"), F.count("amount").alias("amounts"), F.sum("amount").alias("_total_wei")
+    product = F.col("amount") * F.col("donations").cast("decimal(20,0)")
+    sums = tallies.groupBy(*keys).agg(
+        F.sum("donations").alias("donations"),
+        F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("donations"))), F.lit(0)).alias("amounts"),
+        F.sum(product).cast(AMOUNT_TYPE).alias("_total_wei"),
     )
-    medians = group_median(levels, keys, "amount", "_median_wei")
+    medians = group_median(tallies, keys, "amount", "_median_wei", weight="donations")
     return sums.join(medians, keys, "left").select(
         *keys,
         "donations",
@@ -70,7 +82,12 @@ def level_stats(levels: DataFrame) -> DataFrame:
     )
 
 
-def amount_stats(scoped: DataFrame) -> DataFrame:
+def tally_stats(tallies: DataFrame) -> DataFrame:
+    """Statistics of each route's tallies and of both together, scope ``combined``."""
+    return level_stats(tallies.withColumn("scope", F.explode(F.array("scope", F.lit(COMBINED)))))
+
+
+def amount_stats(donations: DataFrame) -> DataFrame:
     """Group statistics behind the summary, entity and origin-chain reports, from one exact-median pass.
 
     One row per scope ('all'), per scope and donor, per scope and recipient
@@ -78,7 +95,7 @@ def amount_stats(scoped: DataFrame) -> DataFrame:
     the donations (one row per entity), so writing it once lets every report
     that needs medians read it instead of sorting amounts again.
     """
-    return level_stats(entity_levels(scoped, with_scope_level=True, with_origin_level=True))
+    return tally_stats(materialize(amount_tallies(donations)))
 
 
 def entity_amount_stats(stats: DataFrame, level: str, key: str) -> DataFrame:
@@ -193,7 +210,8 @@ def donation_summary(spark: SparkSession, stats: DataFrame) -> DataFrame:
 def donation_summary_by_round(combined: DataFrame) -> DataFrame:
     """The headline metrics per destination chain and round."""
     rounds = combined.select(F.struct("destination_chain", "round_id").alias("scope"), "amount", *ENTITIES.values())
-    stats = materialize(level_stats(entity_levels(rounds, with_scope_level=True)))  # read several times below
+    tallies = materialize(amount_tallies(rounds, "scope", ("all", *ENTITIES)))
+    stats = materialize(level_stats(tallies))  # read several times below
     return headline_metrics(stats).select("scope.*", *SUMMARY_METRICS)
 
 

@@ -78,7 +78,7 @@ def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame
     staged["donations/combined"] = store.stage("donations/combined", w.combined_table)
     combined = spark.read.parquet(staged["donations/combined"][1])
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
-        stats_job = pool.submit(materialize, reports.amount_stats(with_scopes(combined)))
+        stats_job = pool.submit(materialize, reports.amount_stats(combined))
         outputs = {
             "donations/cross_chain": lambda: combined.where(F.col("route") == CROSS_CHAIN),
             "donations/same_chain": lambda: combined.where(F.col("route") == SAME_CHAIN),

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grantscope.functions.amounts import AMOUNT_TYPE
 from grantscope.operators import bridge
 from grantscope.operators.attestations import ingest_attestations
+from grantscope.plans import reports
 from grantscope.plans.incremental import IncrementalDonationLoader
 from grantscope.plans.materialize import shared_folder
 from grantscope.plans.store import VersionedStore
@@ -140,6 +141,19 @@ def round_totals_delta(store: VersionedStore, name: str):
     return step
 
 
+def amount_tallies_delta(store: VersionedStore, name: str):
+    """An ``on_batch`` step that keeps the tallies behind exact medians current without reading unchanged donations."""
+
+    def step(pending) -> list[tuple[str, str, str, str]]:
+        added, removed = reports.amount_tallies(pending.added), reports.amount_tallies(pending.removed)
+        current = store.read(name)
+        merged = added if current is None else reports.merged_tallies(current, added, removed)
+        version, path = store.stage(name, merged)
+        return [("table", name, version, path)]
+
+    return step
+
+
 def hourly_attestations_stream(attestations: DataFrame, store: VersionedStore, name: str, checkpoint: str) -> StreamingQuery:
     """Hourly count and amount of distinct decoded attestations per destination chain, by attestation time.
 

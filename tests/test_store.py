@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from grantscope.plans import reports
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
 from grantscope.plans.materialize import shared_folder
 from grantscope.plans.store import VersionedStore
 from grantscope.sources.tables import RAW_COLUMNS, RawTables
+from grantscope.streaming.jobs import amount_tallies_delta
+from tests.compare import norm
 
 
 def test_commits_of_concurrent_writers_are_all_visible(spark):
@@ -52,3 +56,17 @@ def test_small_batch_rewrites_only_the_parts_of_its_keys(spark, tables_odd):
     assert sorted(r["name"].partition("#")[0] for r in rewritten.collect()) == ["donations/cross_chain", "fills"]
     built = DonationWorkload(spark, tables_odd).combined
     assert table.exceptAll(built).isEmpty() and built.exceptAll(table).isEmpty()
+
+
+def test_medians_follow_batches(spark, tables_odd):
+    raw = RawTables(spark, tables_odd)
+    frames = {name: getattr(raw, name) for name in RAW_COLUMNS}
+    half = lambda n: {name: df if name == "grant_rounds" else df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == n) for name, df in frames.items()}
+    store = VersionedStore(spark, shared_folder(spark))
+    loader, step = IncrementalDonationLoader(spark, store), amount_tallies_delta(store, "tallies")
+    for n in (0, 1):
+        pending = loader.prepare(f"half {n}", half(n))
+        pending.entries.extend(step(pending))
+        assert pending.commit()
+    rows = lambda df: Counter(tuple(norm(x) for x in r) for r in df.collect())
+    assert rows(reports.tally_stats(store.read("tallies"))) == rows(reports.amount_stats(DonationWorkload(spark, tables_odd).combined))
