@@ -106,8 +106,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         asked = [np.cumsum(_unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in group["ngrams"]]
         counts = np.concatenate([_unpack(x.as_py(), np.uint32) for x in group["counts"]])
         table, place = np.unique(np.concatenate(asked), return_inverse=True)
-        # Counts beyond 32 bits are told as the largest number of 32 bits.
-        sums = np.minimum(np.bincount(place, counts, len(table)), 2**32 - 1).astype(np.uint32)[place]
+        sums = np.bincount(place, counts, len(table)).astype(np.uint64)[place]
         told = [_pack(x) for x in np.split(sums, np.cumsum([len(x) for x in asked])[:-1])]
         return pa.table({"part": group["part"], "block": group["block"], "counts": pa.array(told, pa.binary())})
 
@@ -117,7 +116,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         sizes = np.diff(words.bounds)
         sums = np.zeros(len(sizes))
         if len(words.codes):
-            counts = np.concatenate([_unpack(x.as_py(), np.uint32) for x in answers.sort_by("part")["counts"]]).astype(np.int64)
+            counts = np.concatenate([_unpack(x.as_py(), np.uint64) for x in answers.sort_by("part")["counts"]]).astype(np.int64)
             text = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
             grams = ngrams(words, order, bits)
             known, place = np.unique(np.concatenate(grams), return_inverse=True)
@@ -129,11 +128,13 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
                 _, own, repeats = np.unique(mix(hashes ^ (text * MULTIPLIER)), return_inverse=True, return_counts=True)
                 others.append(np.where(hashes > 0, corpus_counts - repeats[own], 0))
             everywhere = total - sizes[text.astype(np.int64)]
-            best = np.log(np.maximum(others[0], 1)) - np.log(np.maximum(everywhere, 1)) + (order - 1) * np.log(backoff)
+            # The longest n-gram that ends at a word is short at the beginning of a text; dropping words from it costs.
+            context_words = np.minimum(np.arange(len(text)) - np.repeat(words.bounds[:-1], sizes), order - 1)
+            best = np.log(np.maximum(others[0], 1)) - np.log(np.maximum(everywhere, 1)) + context_words * np.log(backoff)
             for n in range(1, order):
                 context = np.concatenate([[0], others[n - 1][:-1]])
                 with np.errstate(divide="ignore"):
-                    longer = np.log(others[n]) - np.log(np.maximum(context, 1)) + (order - 1 - n) * np.log(backoff)
+                    longer = np.log(others[n]) - np.log(np.maximum(context, 1)) + (context_words - n) * np.log(backoff)
                 best = np.where(others[n] > 0, longer, best)
             sums = np.diff(np.concatenate([[0.0], np.cumsum(best)])[words.bounds])
         return pa.table({"doc_id": batch.column("doc_id"), "n_words": sizes, "log_score": sums})

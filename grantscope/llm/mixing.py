@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     """
     _, sources = plan_mix(docs)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    planned = docs.join(sources, docs["source"].cast("string").eqNullSafe(sources["of"])).select(row, "rate", "seed")
+    planned = docs.select(row).join(sources, F.col("row.source").cast("string").eqNullSafe(F.col("of")))
     times = copies(F.col("row.doc_id"))
     return planned.where(times > 0).select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
 

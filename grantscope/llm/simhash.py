@@ -78,7 +78,7 @@ def meeting_edges(values: np.ndarray, prefix: int, width: int, radius: int) -> t
 
     Each group of fingerprints around one variant is linked as a star around its first member.
     """
-    half, rest = radius // 2, BITS - width
+    half, rest = (radius + 1) // 2, BITS - width
     away = np.bitwise_count((values >> np.uint64(rest)) ^ np.uint64(prefix)) if width else np.zeros(len(values), np.uint8)
     flips = _flips(rest, half)
     near = [np.flatnonzero(away == n) for n in range(half + 1)]
@@ -123,7 +123,7 @@ def near_links(marked: DataFrame, radius: int = MAX_BITS_APART) -> DataFrame:
 
     ``marked`` has one row ``(doc_id, bits)`` per distinct fingerprint.
     """
-    half = radius // 2
+    half = (radius + 1) // 2
     variants = marked.count() * len(_flips(BITS, half)[half])
     width = min(40, max(4, int(variants / GROUP_VARIANTS).bit_length()))
     near = F.array(*[F.lit(int(x)) for x in _flips(width, half)[half]])

@@ -155,7 +155,8 @@ def archived_pages(spark, tables_dir: str) -> DataFrame:
     folder = shared_folder(spark)
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     records = materialize(read_archives(spark, folder).select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"))
-    originals = records.where(F.col("record_type") == "response").select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("original_bytes"))
-    return records.join(originals, F.col("refers_to") == F.col("of"), "left").select(
+    responses = records.where(F.col("record_type") == "response")  # a page that is repeated has several
+    originals = responses.groupBy(F.col("page_id").alias("of"), F.col("payload_digest").alias("held")).agg(F.max("payload_bytes").alias("original_bytes"))
+    return records.join(originals, (F.col("refers_to") == F.col("of")) & (F.col("payload_digest") == F.col("held")), "left").select(
         "page_id", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )

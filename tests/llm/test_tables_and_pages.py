@@ -129,6 +129,20 @@ def test_archives_give_back_pages_and_revisits(spark):
         assert rows[n].payload == (payload if n == last else None)
 
 
+def test_repeated_pages_stay_as_many(spark):
+    rows = [(1, "http://a/1", "<p>same</p>"), (1, "http://a/1", "<p>same</p>"), (0, "http://a/0", "<p>same</p>")]
+    folder = shared_folder(spark)
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{folder}/pages.parquet")
+    stored = warc.archived_pages(spark, folder).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in stored) == [(0, 11, "revisit"), (1, 11, "response"), (1, 11, "response")]
+
+
+def test_mix_keeps_columns_that_its_plan_also_uses(documents):
+    docs = documents([(n, "some words", "a") for n in range(4)]).withColumnsRenamed({"lang": "rate", "n_chars": "seed"})
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and mixed.count() == 6
+
+
 def regions(page: pages.Page) -> list[bool]:
     sides = [True]
     for node in range(1, len(page.parents)):

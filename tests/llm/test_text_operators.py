@@ -60,6 +60,12 @@ def test_every_pair_within_the_radius_meets(width):
                 assert linked[a] == linked[b]
 
 
+@pytest.mark.parametrize("radius", [1, 3, 4])
+def test_fingerprints_at_the_radius_are_linked(spark, radius):
+    marks = spark.createDataFrame([(1, 0), (2, (1 << radius) - 1), (3, (1 << 50) - 1)], "doc_id long, bits long")
+    assert [tuple(r) for r in simhash.near_links(marks, radius).distinct().collect()] == [(2, 1)]
+
+
 def test_one_document_of_each_group_stays(documents):
     text = made_up_text(1, 300)
     kept = simhash.one_of_each_group(documents([text, text, text + " end", made_up_text(2)]))
@@ -78,10 +84,11 @@ def test_backoff_scores_match_counts(documents):
         for end in range(1, len(w) + 1):
             for n in (3, 2, 1):
                 gram = tuple(w[end - n : end]) if end >= n else ()
+                dropped = min(end, 3) - n  # a text's first words have no longer context to drop
                 if n == 1:
-                    want += 2 * math.log(0.4) + math.log(max(1, others[gram]) / (total - len(w)))
+                    want += dropped * math.log(0.4) + math.log(max(1, others[gram]) / (total - len(w)))
                 elif gram and others[gram] > 0:
-                    want += (3 - n) * math.log(0.4) + math.log(others[gram] / others[gram[:-1]])
+                    want += dropped * math.log(0.4) + math.log(others[gram] / others[gram[:-1]])
                     break
         assert row.log_score == pytest.approx(want)
 
