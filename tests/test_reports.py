@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantscope import jobs
+from grantscope.plans.reconciliation import suggest_bridge_corrections
 from tests.compare import spark_rows
 
 SCOPES = ("cross_chain", "same_chain", "combined")
@@ -204,3 +205,13 @@ def test_report_run_stores_what_the_standalone_queries_return(spark, tables_odd)
         stored = spark.read.parquet(path).select(want.columns)
         assert rows == want.count()
         assert spark_rows(stored, want.columns) == spark_rows(want, want.columns), name
+
+
+def test_corrections_are_suggested_for_the_largest_amounts(spark):
+    # Made-up pairs of a lost deposit and a lost attestation: paid in 5% more, and one wei beyond that.
+    amount = 10**35
+    deposits = [(10, "0x1", "a", Decimal(amount + amount // 20), None, None), (10, "0x2", "b", Decimal(amount + amount // 20 + 1), None, None)]
+    corrected = spark.createDataFrame(deposits, "origin_chain long, tx_hash string, from_address string, value_wei decimal(38,0), tx_status string, fill_tx_hash string")
+    gifts = [("u1", 42161, "0xf1", "a", Decimal(amount)), ("u2", 42161, "0xf2", "b", Decimal(amount))]
+    attested = spark.createDataFrame(gifts, "uid string, destination_chain long, tx_hash string, donor string, amount decimal(38,0)")
+    assert [r.uid for r in suggest_bridge_corrections(corrected, attested).collect()] == ["u1"]
