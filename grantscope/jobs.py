@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
 from grantscope.functions.amounts import wei_to_eth
-from grantscope.operators import approx, bridge, calls, components
-from grantscope.plans import audits, downloads, export, reconciliation, reports, run
+from grantscope.operators import approx, bridge, calls, components, similar_sets
+from grantscope.plans import audits, downloads, export, outcomes, payments, reconciliation, reports, rounds, run
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
 from grantscope.plans.store import VersionedStore, output_root
@@ -227,6 +227,23 @@ def quadratic_match_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.quadratic_match_shares(_workload(spark, tables_dir).combined_table)
 
 
+def round_matching_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each grantee is paid from a matching pool of 100 ETH per round, at most 10 ETH each."""
+    return rounds.matching_payouts(quadratic_match_shares(spark, tables_dir))
+
+
+def donor_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donors of each round per day: all of the day, first-time ones and all so far."""
+    w = _workload(spark, tables_dir)
+    return rounds.donor_growth(w.combined_table, w.attestations.valid, w.raw.pool_calls)
+
+
+def donation_fee_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network fees per route and origin chain, against what was given."""
+    w = _workload(spark, tables_dir)
+    return payments.donation_fee_costs(w.combined_table, w.raw.wrapper_txs, w.raw.pool_calls)
+
+
 def hourly_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Donations and amount per hour on both routes."""
     w = _workload(spark, tables_dir)
@@ -349,6 +366,17 @@ def suggest_bridge_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return reconciliation.suggest_bridge_corrections(w.corrected_deposits, w.attestations.valid)
 
 
+def bridge_delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long donations take from the deposit to the attestation, per pair of chains."""
+    w = _workload(spark, tables_dir)
+    return payments.bridge_delivery_times(w.fill_matches, w.raw.wrapper_txs)
+
+
+def raw_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row counted as a donation or under the reason why it is none."""
+    return outcomes.raw_row_outcomes(_workload(spark, tables_dir))
+
+
 def late_bridge_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deposits first answered as pending and later as filled."""
     return reconciliation.late_bridge_fills(_workload(spark, tables_dir).raw.bridge_responses)
@@ -504,3 +532,9 @@ def linked_wallet_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("group_size"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("donations")
     )
     return comp.join(totals, "component").select(F.col("node").alias("address"), F.col("component").alias("group_id"), "group_size", "donations")
+
+
+def similar_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of donors who share at least three grantees and a fifth of all that either gave to."""
+    pairs = similar_sets.similar_sets(_workload(spark, tables_dir).combined_table, "donor", "recipient_id", min_common=3, min_likeness=0.2)
+    return pairs.select(F.col("first").alias("donor_a"), F.col("second").alias("donor_b"), F.col("common").alias("common_grantees"), "likeness")

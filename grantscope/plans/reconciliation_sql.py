@@ -34,7 +34,7 @@ QUADRATIC_MATCH_SHARES = _with(*_ALL) + """
 , gifts AS (SELECT destination_chain, round_id, recipient_id, donor, sum(amount) AS wei, sum(amount)::DOUBLE / 1e18 AS eth FROM combined GROUP BY ALL),
 weights AS (
   SELECT destination_chain, round_id, recipient_id, count(*) AS donors, sum(wei)::DECIMAL(38,0) AS amount_wei,
-    CASE WHEN count(*) = 1 THEN 0 ELSE greatest(0, sum(sqrt(eth)) ** 2 - sum(eth)) END AS match_weight
+    CASE WHEN count(*) FILTER (wei > 0) < 2 THEN 0 ELSE greatest(0, sum(sqrt(eth)) ** 2 - sum(eth)) END AS match_weight
   FROM gifts GROUP BY ALL)
 SELECT *, match_weight / nullif(sum(match_weight) OVER (PARTITION BY destination_chain, round_id), 0) AS match_share FROM weights"""
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from grantscope import jobs
+from grantscope.plans.insight_sql import INSIGHT_ORACLES
 from grantscope.plans.oracle_sql import ORACLES as DONATION_ORACLES
 from grantscope.plans.reconciliation_sql import RECONCILIATION_ORACLES
 from tests.compare import assert_same, duck
 
-ORACLES = DONATION_ORACLES | RECONCILIATION_ORACLES
+ORACLES = DONATION_ORACLES | RECONCILIATION_ORACLES | INSIGHT_ORACLES
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
