@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from grantscope.operators import attestations as att_ops
 from grantscope.functions.amounts import wei_to_eth
-from grantscope.operators import approx, bridge, calls, components, similar_sets
+from grantscope.operators import approx, bridge, calls, components, distinct, similar_sets
 from grantscope.plans import audits, downloads, export, outcomes, payments, reconciliation, reports, rounds, run
 from grantscope.plans.donations import DonationWorkload
 from grantscope.plans.incremental import IncrementalDonationLoader
@@ -238,6 +238,16 @@ def donor_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounds.donor_growth(w.combined_table, w.attestations.valid, w.raw.pool_calls)
 
 
+def donor_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct donors for every combination of route, destination chain and round; null stands for all."""
+    w, keys = _workload(spark, tables_dir), ["route", "destination_chain", "round_id"]
+    bitmaps = w.shared_table(
+        "donor_bitmaps",
+        lambda: distinct.distinct_bitmaps(w.combined_table, keys, "donor", distinct.number_values(w.combined_table, "donor")),
+    )
+    return distinct.count_distinct_cube(bitmaps, keys, "donors")
+
+
 def donation_fee_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network fees per route and origin chain, against what was given."""
     w = _workload(spark, tables_dir)

@@ -29,7 +29,7 @@ def export_donation_files(store: VersionedStore, combined: DataFrame, chain_labe
     """Write cross-chain, same-chain and labelled combined tables as CSV; return ``(name, rows)``.
 
     ``combined`` should already be materialized so the three writes share one
-    build.  Row counts are read back from the written folders.  A rerun writes fresh folders, and
+    build.  Rows are counted as they are written.  All folders become current together.  A rerun writes fresh folders, and
     ``store.latest_path("exports/<name>")`` names the current one; earlier ones are never deleted here.
     """
     tables = {
@@ -39,14 +39,6 @@ def export_donation_files(store: VersionedStore, combined: DataFrame, chain_labe
     }
     value = F.col("value_in_eth")
     plain = F.replace(F.format_number(value, 18), F.lit(","), F.lit(""))  # a cast would print small values as 1E-9
-    counts = None
-    for name, df in tables.items():
-        df = df.withColumn("value_in_eth", plain)
-        path = store.write(f"exports/{name}", df, fmt="csv", header="true")
-        written = (
-            store.spark.read.option("header", "true").csv(path)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("name"), "rows")
-        )
-        counts = written if counts is None else counts.unionByName(written)
-    return counts
+    written = {name: store.stage_counted(f"exports/{name}", df.withColumn("value_in_eth", plain), fmt="csv", header="true") for name, df in tables.items()}
+    store.commit([("table", f"exports/{name}", x.version, x.path) for name, x in written.items()])
+    return store.spark.createDataFrame([(name, x.rows) for name, x in written.items()], "name string, rows bigint")

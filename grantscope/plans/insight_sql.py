@@ -29,6 +29,9 @@ SELECT destination_chain, round_id, day, count(*) AS donors,
   (SELECT count(DISTINCT donor) FROM days e WHERE e.destination_chain = d.destination_chain AND e.round_id = d.round_id AND e.day <= d.day) AS donors_so_far
 FROM days d GROUP BY ALL"""
 
+DONOR_REACH = _with(*_ALL) + """
+SELECT route, destination_chain, round_id, count(DISTINCT donor) AS donors FROM combined GROUP BY CUBE (route, destination_chain, round_id)"""
+
 SIMILAR_DONORS = _with(*_ALL) + """
 , gifts AS (SELECT DISTINCT donor, recipient_id FROM combined WHERE donor IS NOT NULL AND recipient_id IS NOT NULL),
 sizes AS (SELECT donor, count(*) AS n FROM gifts GROUP BY donor),
@@ -91,6 +94,7 @@ SELECT source, chain_id, outcome, count(*) AS rows FROM (FROM a UNION ALL FROM t
 INSIGHT_ORACLES = {
     "round_matching_payouts": ROUND_MATCHING_PAYOUTS,
     "donor_growth": DONOR_GROWTH,
+    "donor_reach": DONOR_REACH,
     "similar_donors": SIMILAR_DONORS,
     "donation_fee_costs": DONATION_FEE_COSTS,
     "bridge_delivery_times": BRIDGE_DELIVERY_TIMES,

@@ -19,7 +19,7 @@ from grantscope.plans import audits, reports
 from grantscope.plans.donations import CROSS_CHAIN, SAME_CHAIN, DonationWorkload, with_scopes
 from grantscope.plans.export import label_chains
 from grantscope.plans.materialize import materialize
-from grantscope.plans.store import VersionedStore
+from grantscope.plans.store import VersionedStore, Written
 
 REPORT_WRITERS = 8
 
@@ -67,16 +67,18 @@ DERIVED_REPORTS: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
 
 
 def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame:
-    """Build and store the donation tables, quarantines and reports; return ``(output, rows, path)``.
+    """Build and store the donation tables, quarantines and reports; return ``(output, rows, nulls, path)``.
+
+    ``nulls`` maps each column that has any to their number.  Both counts come from the writes themselves.
 
     After the combined table is written, every other output is an independent
     job; they are submitted together (the amount statistics first, since five
     reports wait for them) so the cluster runs several at once.
     """
     spark = store.spark
-    staged: dict[str, tuple[str, str]] = {}
-    staged["donations/combined"] = store.stage("donations/combined", w.combined_table)
-    combined = spark.read.parquet(staged["donations/combined"][1])
+    staged: dict[str, Written] = {}
+    staged["donations/combined"] = store.stage_counted("donations/combined", w.combined_table)
+    combined = spark.read.parquet(staged["donations/combined"].path)
     with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
         stats_job = pool.submit(materialize, reports.amount_stats(combined))
         outputs = {
@@ -88,19 +90,12 @@ def donation_report_run(w: DonationWorkload, store: VersionedStore) -> DataFrame
         }
         for name, build in report_builders(w, combined, stats_job.result).items():
             outputs[f"reports/{name}"] = build
-        futures = {name: pool.submit(lambda n, b: store.stage(n, b()), name, build) for name, build in outputs.items()}
+        futures = {name: pool.submit(lambda n, b: store.stage_counted(n, b()), name, build) for name, build in outputs.items()}
         for name, future in futures.items():
             staged[name] = future.result()
     for name, source, reshape in DERIVED_REPORTS:
-        staged[f"reports/{name}"] = store.stage(f"reports/{name}", reshape(spark.read.parquet(staged[f"reports/{source}"][1])))
+        staged[f"reports/{name}"] = store.stage_counted(f"reports/{name}", reshape(spark.read.parquet(staged[f"reports/{source}"].path)))
     # The whole run becomes visible at once: one ledger append names every output.
-    store.commit([("table", name, version, path) for name, (version, path) in staged.items()])
-    counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("output"), "rows", F.lit(path).alias("path"))
-        for name, (_, path) in staged.items()
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    store.commit([("table", name, x.version, x.path) for name, x in staged.items()])
+    rows = [(name, x.rows, x.nulls, x.path) for name, x in staged.items()]
+    return spark.createDataFrame(rows, "output string, rows bigint, nulls map<string,bigint>, path string")

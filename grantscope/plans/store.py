@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_SETTING = "spark.grantscope.output.dir"
@@ -33,6 +34,15 @@ def new_version() -> str:
     return now.strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+class Written(NamedTuple):
+    """A version written but not committed, its rows, and the nulls of each column that has any."""
+
+    version: str
+    path: str
+    rows: int
+    nulls: dict[str, int]
+
+
 class VersionedStore:
     """Named tables under one root, each with committed versions listed in a ledger."""
 
@@ -62,6 +72,15 @@ class VersionedStore:
         df.write.format(fmt).options(**options).mode("errorifexists").save(path)
         return version, path
 
+    def stage_counted(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> Written:
+        """Like :meth:`stage`, with rows and nulls counted by the write itself, so nothing is read again for them."""
+        seen = Observation()
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"nulls_{i}") for i, c in enumerate(df.columns)]
+        version, path = self.stage(name, df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls), fmt, **options)
+        found = seen.get
+        counts = {c: found[f"nulls_{i}"] for i, c in enumerate(df.columns)}
+        return Written(version, path, found["rows"], {c: n for c, n in counts.items() if n})
+
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
         """Write and commit a new version of ``name``; returns its path."""
         version, path = self.stage(name, df, fmt, **options)

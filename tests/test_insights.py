@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from grantscope.operators.distinct import count_distinct_cube, distinct_bitmaps, merge_bitmaps, number_values
 from grantscope.operators.similar_sets import similar_sets
 from grantscope.plans.payments import bridge_delivery_times, donation_fee_costs
 from grantscope.plans.rounds import matching_payouts
@@ -89,3 +90,21 @@ def test_delivery_delays(spark):
         spark.createDataFrame(paid, "chain_id bigint, txhash string, unix_timestamp bigint"),
     ).collect()
     assert {tuple(r) for r in got} == {(1, 10, 21, 20, (81 + 100) / 2 - 4, 18 * 18 - 4, 19 * 19 - 4), (2, 10, 1, 0, None, None, None)}
+
+
+def test_stored_bitmaps_count_donors_of_all_batches(spark):
+    rng = random.Random(3)
+    draw = lambda n, most: [(rng.choice("ab"), rng.randrange(3), f"d{rng.randrange(most)}") for _ in range(n)] + [("a", 0, None)]
+    batches = [draw(500, 200), draw(500, 90_000), draw(70_000, 90_000)]
+    bitmaps = numbers = None
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "route string, round int, donor string").repartition(3)
+        numbers = number_values(rows, "donor", numbers)
+        added = distinct_bitmaps(rows, ["route", "round"], "donor", numbers)
+        bitmaps = added if bitmaps is None else merge_bitmaps(bitmaps, added, ["route", "round"])
+    want = {}
+    for route, number, donor in (x for batch in batches for x in batch if x[2]):
+        for key in ((route, number), (route, None), (None, number), (None, None)):
+            want.setdefault(key, set()).add(donor)
+    assert numbers.count() == numbers.select("number").distinct().count() == len(want[None, None])
+    assert {(r["route"], r["round"]): r["donors"] for r in count_distinct_cube(bitmaps, ["route", "round"], "donors").collect()} == {k: len(x) for k, x in want.items()}

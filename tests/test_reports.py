@@ -15,6 +15,7 @@ import pytest
 
 from grantscope import jobs
 from grantscope.plans.reconciliation import suggest_bridge_corrections
+from grantscope.plans.store import VersionedStore, output_root
 from tests.compare import spark_rows
 
 SCOPES = ("cross_chain", "same_chain", "combined")
@@ -113,6 +114,9 @@ def test_exported_files_hold_every_row(spark, tables_odd, combined_rows):
     routes = Counter(r["route"] for r in combined_rows)
     got = {r["name"]: r["rows"] for r in jobs.export_donation_files(spark, tables_odd).collect()}
     assert got == {"cross_chain": routes["cross_chain"], "same_chain": routes["same_chain"], "combined": len(combined_rows)}
+    store = VersionedStore(spark, output_root(spark))
+    for name, rows in got.items():
+        assert spark.read.option("header", "true").csv(store.latest_path(f"exports/{name}")).count() == rows
 
 
 def test_address_spelling_variants_match_raw_values(spark, tables_odd):

@@ -70,3 +70,13 @@ def test_medians_follow_batches(spark, tables_odd):
         assert pending.commit()
     rows = lambda df: Counter(tuple(norm(x) for x in r) for r in df.collect())
     assert rows(reports.tally_stats(store.read("tallies"))) == rows(reports.amount_stats(DonationWorkload(spark, tables_odd).combined))
+
+
+def test_writes_count_their_rows_and_nulls(spark):
+    store = VersionedStore(spark, shared_folder(spark))
+    rows = spark.range(1000).selectExpr("id", "IF(id % 4 = 0, NULL, id) AS `odd.name`", "CAST(NULL AS STRING) AS none")
+    for df, want in ((rows.repartition(7), (1000, {"odd.name": 250, "none": 1000})), (rows.where("id < 0"), (0, {})), (spark.createDataFrame([], rows.schema), (0, {}))):
+        written = store.stage_counted("t", df)
+        assert (written.rows, written.nulls) == want
+        assert spark.read.schema(df.schema).parquet(written.path).count() == want[0]
+        assert store.latest_path("t") is None
