@@ -23,13 +23,3 @@ def top_rows_per_scope(
     """The first ``k`` rows of every scope under ``order``, numbered 1..k in ``rank_name``."""
     numbered = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(scope_col).orderBy(*order)))
     return numbered.where(F.col(rank_name) <= k)
-
-
-def most_frequent(counts: DataFrame, keys: Sequence[str], value: str, count: str = "count") -> DataFrame:
-    """Per group of ``keys``, the most frequent ``value`` (ties to the smallest) and its count.
-
-    A grouped ``min`` over ``(-count, value)`` is a partial aggregation, so no
-    group is sorted.
-    """
-    best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col(count)).alias("_neg"), F.col(value).alias("_v"))).alias("_b"))
-    return best.select(*keys, F.col("_b._v").alias(value), (-F.col("_b._neg")).alias(count))

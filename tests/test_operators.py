@@ -15,7 +15,7 @@ from grantscope.operators.approx import heavy_hitters
 from grantscope.operators.components import connected_components
 from grantscope.operators.histogram import equal_width_histogram
 from grantscope.operators.quantiles import group_quantiles
-from grantscope.operators.ranking import most_frequent, top_rows_per_scope
+from grantscope.operators.ranking import top_rows_per_scope
 
 
 @settings(max_examples=15, deadline=None)
@@ -55,14 +55,12 @@ def test_histogram_edges(spark):
     assert not [r for r in out if r["scope"] == "none"]
 
 
-def test_top_rows_and_most_frequent_break_ties_by_value(spark):
+def test_top_rows_break_ties_by_value(spark):
     counts = spark.createDataFrame(
         [("x", "b", 5), ("x", "a", 5), ("x", "c", 9), ("y", "z", 1)], "scope string, donor string, count bigint"
     )
     top = top_rows_per_scope(counts, [F.desc("count"), F.asc("donor")], 2).collect()
     assert sorted((r["scope"], r["rank"], r["donor"]) for r in top) == [("x", 1, "c"), ("x", 2, "a"), ("y", 1, "z")]
-    best = {r["scope"]: (r["donor"], r["count"]) for r in most_frequent(counts.where("donor != 'c'"), ["scope"], "donor").collect()}
-    assert best == {"x": ("a", 5), "y": ("z", 1)}
 
 
 def test_labels(spark):
