@@ -14,6 +14,8 @@ ARTICLES = [
     '<article>', '<article class="post">', '<main>', '<main id="content"><article>', '<div class="content">', '<div id="main-content">',
     '<div class="entry-content">', '<div class="post-body">', '<div class="article-body">', '<section class="story">', '<div class="text">',
     '<div class="page"><div class="body">', '<div itemprop="articleBody">', '<div role="main">', '<div>', '<section>', '<td class="article">',
+    '<div class="inhalt">', '<div id="artikel">', '<div class="beitrag">', '<div class="contenu">', '<div class="contenido">', '<div id="articolo">', '<div class="conteudo">',
+    '<div>', '<div>',
 ]
 
 #: Regions outside the main text, by what they hold: opening tags.
@@ -38,6 +40,18 @@ OTHERS = {
     "footer": ['<footer>', '<div id="footer">', '<div class="footer">', '<footer class="site-footer">', '<div class="copyright">', '<div class="legal">', '<div role="contentinfo">'],
 }
 
+#: Names that sites in German, French, Spanish, Italian, Portuguese and Dutch give to such regions.
+FOREIGN = {
+    "links": "navigationsleiste hauptmenue fil-ariane navegacion menu-principal navigazione navegacao broodkruimel verwandte-artikel articles-lies relacionados correlati gerelateerd kruimelpad",
+    "text": "werbung anzeige reklame publicite annonce publicidad anuncio pubblicita publicidade advertentie seitenleiste randspalte barre-laterale barra-lateral zijbalk"
+    " hinweis avis aviso avviso melding mededeling kopfzeile en-tete encabezado cabecera intestazione cabecalho",
+    "form": "anmeldung suche inscription recherche busqueda suscripcion ricerca iscrizione zoeken aanmelden",
+    "comments": "kommentare leserkommentare commentaires reactions comentarios opiniones commenti reacties talkback leserbriefe feedback guestbook",
+    "footer": "fusszeile impressum pied-de-page mentions-legales pie-de-pagina aviso-legal piede rodape voettekst",
+}
+for _kind, _names in FOREIGN.items():
+    OTHERS[_kind] += [f'<div class="{x}">' for x in _names.split()]
+
 _LONG = "<p>The river rose for three days, and the people of the lower town carried what they could, mostly books, up the hill.</p>"
 _BODIES = [
     "<h1>A flood</h1>" + 3 * _LONG,
@@ -53,6 +67,7 @@ _FILLS = {
     "text": "<h3>Offer</h3><p>We use your visit to show you a better deal today. Read on, or close this.</p>",
     "form": "<label>Email</label><input name='q'><select><option>One</option></select><textarea>Say something</textarea><button>Send</button>",
     "comments": "<h3>2 comments</h3><div class='comment'><b>Ann</b><p>I was there, and it was worse than you write.</p></div><div><p>Thanks for this!</p></div>",
+    "posts": 3 * "<div class='k'><span>Ann, Monday</span><p>I was there, and it was worse than you write.</p></div>",
     "footer": "<p>&copy; 2024 The Paper. All rights reserved. <a href='/imprint'>Imprint</a></p>",
 }
 
@@ -66,7 +81,10 @@ def _region(opening: str, inner: str, label: str) -> str:
 def labelled_pages() -> list[str]:
     """Three pages for each pair of an article container and an article, with changing regions around and inside it."""
     # Half of the regions hold plain words alone, so that their names count whatever is in them.
+    # Pages take three of a kind; no kind's number is a multiple of that, so each region meets others every time.
     regions = {kind: cycle([_region(x, fill, "other") for fill in (_FILLS[kind], "Some words") for x in openings]) for kind, openings in OTHERS.items()}
+    # Comments show by their shape too, whatever they are called.
+    posts = cycle([_region(x, _FILLS["posts"], "other") for x in ("<div>", '<div class="comments">', "<section>", "<ul>")])
     pages = []
     for body in 3 * _BODIES:
         for opening in ARTICLES:
@@ -75,7 +93,7 @@ def labelled_pages() -> list[str]:
             inside = body.replace("</p>", "</p>" + within, 1) if len(pages) % 5 else body
             inside += (take["links"][0] + take["comments"][0]) * (len(pages) % 3 == 0)
             article = _region(opening, inside, "main")
-            around = take["text"][1] + take["links"][1] + take["form"][0], take["text"][2] + take["comments"][1] + take["form"][1] + take["footer"][0]
+            around = take["text"][1] + take["links"][1] + take["form"][0], take["text"][2] + (next(posts) if len(pages) % 2 else take["comments"][1]) + take["form"][1] + take["footer"][0]
             wrapped = f'<div class="wrapper" data-region="main">{article}</div>' if len(pages) % 2 else article
             pages.append(f'<html data-region="main"><body data-region="main">{around[0]}{wrapped}{around[1]}</body></html>')
     return pages

@@ -2,8 +2,9 @@
 
 Every block element is a node that is either part of the main text or not.
 A node's evidence is what can be seen of it: its tag and that around it, the
-words of its class, id and role, and the share of its text that is links.  Potentials between parent and child say how often a child belongs to the same
-side as its parent.  Messages passed up from the leaves and down from the root
+words of its class, id and role, the share of its text that is links, and whether
+it is a row of alike posts.  Potentials between parent and child say how often a
+child belongs to the same side as its parent.  Messages passed up from the leaves and down from the root
 (sum-product) give each node's exact marginal, and the text of nodes that are
 more likely main text than not is kept.  All potentials are counted on
 labelled pages.
@@ -28,10 +29,16 @@ from grantscope.llm.layouts import labelled_pages
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within the text of the block around them.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img"
+    " math semantics maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
 #: Elements whose text is never shown as part of the page.
-UNSEEN = frozenset("title script style noscript template svg math iframe object audio video canvas".split())
+UNSEEN = frozenset("title script style noscript template svg foreignobject annotation annotation-xml iframe object audio video canvas".split())
+#: Elements that end an open drawing, since none of them can stand in it.
+AFTER_SVG = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var"
+    " article aside footer form header main nav section".split()
+)
 #: Elements that a head can hold; any other one, or text, ends it, since both ``</head>`` and ``<body>`` may be left out.
 HEAD = frozenset("title meta link base script style noscript template".split())
 #: Opening one of these ends an open element of the named kinds, unless a container stands between them.
@@ -41,6 +48,8 @@ ENDS = {
 CONTAINERS = frozenset("ul ol dl table article section div body main aside nav blockquote button select".split())
 #: So many children with the usual names are added to those counted, so that one name says little about the parent.
 SMOOTHING = 500
+#: Characters in the line that names the author of a comment.
+BYLINE = 60
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -62,7 +71,8 @@ class _Reader(HTMLParser):
         self.runs: list[tuple[int, list[str]]] = [(0, [])]
         self.linked: list[int] = [0]
         self.open: list[tuple[str, int]] = [("", 0)]
-        self.unseen = self.links = 0
+        self.unseen: list[tuple[str, int]] = []  # each with the number of elements open around it
+        self.links = 0
         self.head = False
 
     def _break(self) -> None:
@@ -76,13 +86,17 @@ class _Reader(HTMLParser):
             self.head = True
             return
         if tag == "body":
-            self.unseen = 0
+            self.unseen.clear()
+        while self.unseen and self.unseen[-1][0] == "svg" and tag in AFTER_SVG:
+            self.unseen.pop()
         if not self.unseen and tag not in HEAD:
             self.head = False
         if tag == "br":
             self.handle_data(" ")
-        self.unseen += tag in UNSEEN
-        if tag in VOID or tag in UNSEEN:
+        if tag in UNSEEN:
+            self.unseen.append((tag, len(self.open)))
+            return
+        if tag in VOID:
             if tag == "hr":
                 self._break()
             return
@@ -90,7 +104,8 @@ class _Reader(HTMLParser):
             self.links += tag == "a"
             return
         if tag in ENDS:
-            for at in range(len(self.open) - 1, 0, -1):
+            around = self.unseen[-1][1] if self.unseen else 1
+            for at in range(len(self.open) - 1, around - 1, -1):
                 if self.open[at][0] in ENDS[tag]:
                     del self.open[at:]
                     break
@@ -108,21 +123,28 @@ class _Reader(HTMLParser):
         self.linked.append(0)
         self.open.append((tag, len(self.parents) - 1))
         self.links = 0
-        self._break()
+        if not self.unseen:
+            self._break()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "head":
             self.head = False
         elif tag in UNSEEN:
-            self.unseen = max(0, self.unseen - 1)
+            for at in range(len(self.unseen) - 1, -1, -1):
+                if self.unseen[at][0] == tag:
+                    del self.open[self.unseen[at][1] :], self.unseen[at:]
+                    break
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE and tag not in VOID:
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at][0] == tag:
                     del self.open[at:]
+                    # Unseen elements that were left open end with what is around them.
+                    self.unseen = [x for x in self.unseen if x[1] <= at]
                     self.links = 0
-                    self._break()
+                    if not self.unseen:
+                        self._break()
                     break
 
     def handle_data(self, data: str) -> None:
@@ -134,6 +156,24 @@ class _Reader(HTMLParser):
                 self.linked[self.open[-1][1]] += len(data)
 
 
+def _posts(reader: _Reader) -> set[int]:
+    """Elements that hold several of one kind, each a short first line without a heading and text after it, as readers' comments do."""
+    count, first = [0] * len(reader.parents), [(0, False)] * len(reader.parents)
+    for node, texts in reversed(reader.runs):
+        if size := len("".join(texts).strip()):
+            heading = any(f"tag h{n}" in reader.names[node] for n in range(1, 7))
+            while node > 0:
+                count[node] += 1
+                first[node] = size, heading
+                node = reader.parents[node]
+    kinds: dict[tuple[int, frozenset[str]], int] = Counter()
+    for node in range(1, len(count)):
+        size, heading = first[node]
+        if count[node] > 1 and size <= BYLINE and not heading and not reader.names[node] & {"tag tr", "tag table", "tag dl"}:
+            kinds[reader.parents[node], frozenset(reader.names[node])] += 1
+    return {parent for (parent, _), times in kinds.items() if times > 1 and parent}
+
+
 def read_page(html: str) -> Page:
     """Parse a page, however broken its markup; elements left open end with their container."""
     reader = _Reader()
@@ -148,6 +188,8 @@ def read_page(html: str) -> Page:
     for names, size, linked in zip(reader.names, length, reader.linked):
         if size:
             names.add(f"links {min(2, int(3 * linked / size))}")
+    for node in _posts(reader):
+        reader.names[node].add("posts")
     return Page(reader.parents, reader.names, reader.labels, reader.runs)
 
 

@@ -3,8 +3,8 @@
 A page's URL is a basket of tokens: parts of its host, scheme, words of its
 path and keys of its query.  FP-growth finds token combinations that are
 frequent among labelled pages, and those that go with unwanted pages with
-enough confidence become rules.  Rules are indexed by token, so a URL is only
-compared with rules that share a token with it.  Fixed rules on host and path
+enough confidence become rules.  Each rule is indexed by its rarest token, so a
+URL is only compared with rules whose rarest token it has.  Fixed rules on host and path
 come first.  Everything runs as DataFrame operations in the JVM.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = "label=unwanted"
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
 #: A rule needs as many unwanted pages, however few are labelled.
 MIN_PAGES = 10
@@ -74,19 +73,23 @@ def url_tokens(url: Column) -> Column:
     return F.when(url.contains("://"), F.array_distinct(F.concat(scheme, parents, names, words, keys))).otherwise(F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``(rule_id, antecedent, confidence)`` from ``labelled(url, unwanted)``.
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``(rule_id, antecedent, confidence, rarest)`` from ``labelled(url, unwanted)``.
 
-    A rule is a token combination whose unwanted pages are at least ``min_pages`` and ``min_support`` of all
-    labelled pages, and at least ``min_confidence`` of those with the combination.  Rows with a null label or URL are left out.
+    A rule is a token combination with at least ``min_pages`` unwanted pages, which are at least
+    ``min_confidence`` of the labelled pages with the combination; ``rarest`` is the one of its tokens that the
+    fewest of these pages have.  Rows with a null label or URL are left out; no rows give no rules.
     """
     known = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull())
     label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = known.select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    enough = F.col("support") * baskets.count() > min_pages - 0.5
-    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & enough)
-    return rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), "antecedent", "confidence")
+    support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
+    rules = rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), "antecedent", "confidence")
+    alone = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    rarest = rules.select("rule_id", F.explode("antecedent").alias("token")).join(alone, "token").groupBy("rule_id").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))
+    return rules.join(rarest, "rule_id")
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[PathRule, ...] = PATH_RULES) -> DataFrame:
@@ -97,14 +100,12 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[PathRule, ...] =
     host and path, fits nothing and is allowed.  Repeated rows each give a row; other columns are ignored.
     """
     urls = pages.select("page_id", "url")
-    wanted = mined.select("rule_id", "confidence", F.array_join(F.array_sort("antecedent"), " ").alias("tokens"), F.size("antecedent").alias("needed"), F.explode("antecedent").alias("token"))
-    asked = urls.select("url").where(F.col("url").isNotNull()).distinct()
+    wanted = mined.select("confidence", "antecedent", F.array_join(F.array_sort("antecedent"), " ").alias("tokens"), F.col("rarest").alias("token"))
+    asked = urls.select("url").where(F.col("url").isNotNull()).distinct().select("url", url_tokens(F.col("url")).alias("held"))
     hits = (
-        asked.select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
+        asked.select("url", "held", F.explode("held").alias("token"))
         .join(wanted, "token")
-        .groupBy("url", "rule_id", "tokens", "confidence", "needed")
-        .count()
-        .where(F.col("count") == F.col("needed"))
+        .where(F.size(F.array_except("antecedent", "held")) == 0)
         .groupBy("url")
         .agg(F.max_by("tokens", F.struct("confidence", "tokens")).alias("mined_rule"))
     )

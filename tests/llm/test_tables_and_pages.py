@@ -198,6 +198,38 @@ def test_head_ends_without_its_end_tag(body):
     assert [x for x in ("".join(texts).strip() for _, texts in page.runs) if x] == ["One", "Two"]
 
 
+LONG = "<p>The rain had fallen for a week, and nobody in the valley, it seems, had slept well since.</p>"
+
+
+@pytest.mark.parametrize(
+    ("body", "kept"),
+    [
+        ("<p>So <math><mi>E</mi><mo>=</mo><mi>m</mi><annotation>no</annotation></math> holds.</p>", "So E=m holds."),
+        ("<svg><path d='x'><text>no</text><p>After it.</p>", "After it."),
+        ("<p>a<template><div>no</div><div>no</template>b</p>", "ab"),
+        ("<div><video><source src=x>no</div><p>Next.</p>", "Next."),
+    ],
+)
+def test_unseen_elements_end_where_browsers_end_them(body, kept):
+    # Made-up pages.
+    found = pages.main_text(f"<body><article>{body}{LONG}</article><footer>no</footer>", pages.train(labelled_pages()))
+    assert found.split("\n\n")[:-1] == [kept] and "The rain" in found
+
+
+def test_regions_with_unknown_and_foreign_names():
+    # Made-up pages; the first one's class names say nothing.
+    model, post = pages.train(labelled_pages()), "<div class='z'><span>{}</span><p>I was there too, no.</p></div>"
+    posts = "".join(map(post.format, ("Ann", "Bo", "Cy")))
+    for html in (
+        f"<body><div class='q1'><h1>T</h1>{4 * LONG}</div><div class='q7'>{posts}</div></body>",
+        f"<body><div class='inhalt'><h1>T</h1>{4 * LONG}</div><div class='kommentare'><p>no</p></div></body>",
+        f"<body><article><h1>T</h1>{LONG}<div class='werbung'>no</div>{3 * LONG}</article><div id='pied-de-page'>no</div></body>",
+        f"<body><article><h1>T</h1>{''.join(f'<section class=part><h2>T</h2>{LONG}</section>' for _ in range(4))}</article></body>",
+    ):
+        blocks = pages.main_text(html, model).split("\n\n")
+        assert [x for x in blocks if x != "T"] == 4 * [LONG[3:-4]]
+
+
 def test_path_rules_and_mined_rules(spark):
     address = {
         1: "https://A.Example.ORG/es/1", 2: "http://example.org/en/12?x", 3: "http://other.org", 4: "http://b.org/es/", 5: "http://x.com/de/1",
@@ -214,6 +246,14 @@ def test_path_rules_and_mined_rules(spark):
     }
 
 
+def test_the_same_evidence_gives_a_rule_among_any_number_of_pages(spark):
+    for others in (60, 20_000):
+        seen = [(f"http://bad-shop.net/{n}", True) for n in range(12)] + [(f"http://fine{n % 7}.net/{n}", False) for n in range(others)]
+        mined = urls.mine_rules(spark.createDataFrame(seen, "url string, unwanted boolean"))
+        asked = spark.createDataFrame([(1, "http://bad-shop.net/x"), (2, "http://fine1.net/x")], "page_id long, url string")
+        assert {r.page_id: r.verdict for r in urls.judge_urls(asked, mined).collect()} == {1: "block", 2: "allow"}
+
+
 def test_odd_and_empty_tables(spark, documents, odd_documents):
     for docs in (odd_documents, documents([])):
         folder = shared_folder(spark)
