@@ -16,6 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantscope.plans.materialize import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 UNWANTED = "label=unwanted"
 MIN_CONFIDENCE = 0.6
@@ -64,7 +66,8 @@ def url_tokens(url: Column) -> Column:
     host, path = url_host(url), url_path(url)
     labels = F.split(host, r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(F.lit("host="), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    names = F.transform(F.regexp_extract_all(host, F.lit(r"([^.\-]+)")), lambda x: F.concat(F.lit("name="), x))
+    # The last label is a parent already.
+    names = F.transform(F.regexp_extract_all(host, F.lit(r"([^.\-]+)(?=.*\.)")), lambda x: F.concat(F.lit("name="), x))
     words = F.transform(F.regexp_extract_all(F.lower(path), F.lit(r"([^/._\-]+)")), lambda x: F.concat(F.lit("path="), x))
     words = F.filter(words, lambda x: ~x.rlike("^path=[0-9]+$"))
     query = F.regexp_extract(url, r"\?([^#]*)", 1)
@@ -84,12 +87,19 @@ def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_
     label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = known.select(F.concat(url_tokens(F.col("url")), label).alias("items"))
     support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
-    rules = rules.select(F.xxhash64(F.array_sort("antecedent")).alias("rule_id"), "antecedent", "confidence")
-    alone = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = rules.select("rule_id", F.explode("antecedent").alias("token")).join(alone, "token").groupBy("rule_id").agg(F.min_by("token", F.struct("freq", "token")).alias("rarest"))
-    return rules.join(rarest, "rule_id")
+    support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
+    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = FPGrowth(itemsCol="items", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+    # Of all rules that the combinations allow, only those about unwanted pages are worked out.
+    unwanted = F.array_contains("items", UNWANTED)
+    counted = frequent.groupBy(F.array_sort(F.array_remove("items", UNWANTED)).alias("antecedent")).agg(
+        F.max(F.when(unwanted, F.col("freq"))).alias("bad"), F.max(F.when(~unwanted, F.col("freq"))).alias("all")
+    )
+    confident = counted.where(F.col("bad") >= min_confidence * F.col("all"))
+    rules = materialize(confident.select(F.xxhash64("antecedent").alias("rule_id"), "antecedent", (F.col("bad") / F.col("all")).alias("confidence")))
+    tokens = rules.select("rule_id", F.explode("antecedent").alias("token"))
+    pages = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
+    return rules.join(tokens.join(pages, "token").groupBy("rule_id").agg(F.min_by("token", F.struct("count", "token")).alias("rarest")), "rule_id")
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, rules: tuple[PathRule, ...] = PATH_RULES) -> DataFrame:
