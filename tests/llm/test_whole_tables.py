@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from grantscope.llm import fuzzy, mixing, shards
+from grantscope.llm import fuzzy, mixing, packing, shards
 from grantscope.plans.materialize import shared_folder
 
 
@@ -117,6 +117,13 @@ def test_mix_of_a_table(spark, stored):
     assert all(abs(taken[r] - min(2 * held[r], weights[r] * high)) <= 0.02 * held[r] for r in weights)
 
 
+def test_very_many_empty_texts_are_packed(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "CASE WHEN id % 50000 = 0 THEN 'some few words' END AS text")
+    pieces = packing.pack_documents(docs.coalesce(2), with_ids=False)
+    told = pieces.selectExpr("count(DISTINCT doc_id) AS docs", "sum(length) AS ids", "sum(doc_tokens) AS whole", "max(offset + length) AS most").first()
+    assert told.docs == 200_000 and told.ids == told.whole > 200_000 and told.most == 2048
+
+
 def test_pipeline_keeps_one_of_each_copy_and_fills_sequences(spark, stored):
     folder, rows = stored
     labels = [(doc_id, n % 2, 0) for n, (doc_id, _, _) in enumerate(rows)]
