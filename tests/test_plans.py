@@ -44,5 +44,11 @@ def test_each_donation_table_reads_its_own_side(spark, tables_odd):
     assert not any("pool_calls" in x for x in cross)
 
 
-def input_files(df) -> list[str]:
+def test_payloads_are_decoded_once_for_a_folder(spark, tables_odd):
+    text = plan_text(DonationWorkload(spark, tables_odd).eligible_attestations)
+    assert "ReadSchema" in text and "conv(" not in text
+
+
+def test_combined_table_is_a_view_of_both_stored_sides(spark, tables_odd):
+    w = DonationWodef input_files(df) -> list[str]:
     return list(df.inputFiles())
