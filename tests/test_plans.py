@@ -50,5 +50,10 @@ def test_payloads_are_decoded_once_for_a_folder(spark, tables_odd):
 
 
 def test_combined_table_is_a_view_of_both_stored_sides(spark, tables_odd):
-    w = DonationWodef input_files(df) -> list[str]:
+    w = DonationWorkload(spark, tables_odd)
+    stored = {*input_files(w.fill_matches), *input_files(w.traced_calls)}
+    assert stored and stored <= set(input_files(w.combined_table))
+
+
+def input_files(df) -> list[str]:
     return list(df.inputFiles())
