@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from grantscope.plans.donations import DonationWorkload
+from grantscope.plans.materialize import materialize
 
 
 def plan_text(df) -> str:
@@ -55,5 +58,11 @@ def test_combined_table_is_a_view_of_both_stored_sides(spark, tables_odd):
     assert stored and stored <= set(input_files(w.combined_table))
 
 
+def test_stored_hex_text_takes_half_its_length(spark):
+    texts = materialize(spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("hash")).coalesce(1))
+    files = spark.read.format("binaryFile").load(texts.inputFiles())
+    assert files.agg(F.sum("length")).first()[0] < 0.7 * 64 * 20_000
+
+
 def input_files(df) -> list[str]:
     return list(df.inputFiles())
