@@ -80,3 +80,18 @@ def test_writes_count_their_rows_and_nulls(spark):
         assert (written.rows, written.nulls) == want
         assert spark.read.schema(df.schema).parquet(written.path).count() == want[0]
         assert store.latest_path("t") is None
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    size, parts = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.grantscope.parts"
+    known = {"uid": F.sha2(F.col("id").cast("string"), 256), "chain_id": F.lit(10)}
+    rows_in = spark.range(0, 20_000, 1, 8).select([known.get(c, F.lit(None)).cast(t).alias(c) for c, t in RAW_COLUMNS["attestations"]])
+    spark.conf.set(size, "64k")
+    spark.conf.set(parts, "1")
+    try:
+        IncrementalDonationLoader(spark, VersionedStore(spark, str(tmp_path))).load("batch", {"attestations": rows_in})
+    finally:
+        spark.conf.unset(size)
+        spark.conf.unset(parts)
+    stored = spark.read.parquet(f"{tmp_path}/raw/attestations")
+    assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
