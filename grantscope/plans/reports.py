@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.amounts import AMOUNT_TYPE, wei_to_eth
@@ -61,18 +61,48 @@ def merged_tallies(tallies: DataFrame, added: DataFrame, removed: DataFrame) ->
     return changed.where(F.col("donations") != 0)
 
 
-def level_stats(tallies: DataFrame) -> DataFrame:
-    """Per (level, scope, key): rows, non-null amounts, total and mean in ETH, and exact median in ETH."""
-    keys = ["level", "scope", "key"]
+#: Parts of the keys that are counted to find groups with very many amounts, and the tallies that a small part has at most.
+KEY_PARTS, SMALL_PART = 1 << 16, 100_000
+STAT_KEYS = ["level", "scope", "key"]
+
+
+def _sums() -> list[Column]:
     product = F.col("amount") * F.col("donations").cast("decimal(20,0)")
-    sums = tallies.groupBy(*keys).agg(
+    return [
         F.sum("donations").alias("donations"),
         F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("donations"))), F.lit(0)).alias("amounts"),
         F.sum(product).cast(AMOUNT_TYPE).alias("_total_wei"),
-    )
-    medians = group_median(tallies, keys, "amount", "_median_wei", weight="donations")
-    return sums.join(medians, keys, "left").select(
-        *keys,
+    ]
+
+
+def _small_group_stats(tallies: DataFrame) -> DataFrame:
+    """Sums and exact medians by sorting each group, for ``tallies`` that are dealt out by level and key already."""
+    group = Window.partitionBy(*STAT_KEYS)
+    counted = F.when(F.col("amount").isNotNull(), F.col("donations")).otherwise(0)
+    middle = (F.sum(counted).over(group) - 1).cast("double") * 0.5
+    upto = F.sum(counted).over(group.orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = tallies.withColumns({"_middle": middle, "_upto": upto, "_from": upto - counted})
+    at = lambda rank: F.max(F.when((rank >= F.col("_from")) & (rank < F.col("_upto")), F.col("amount"))).cast("double")
+    found = ranked.groupBy(*STAT_KEYS).agg(*_sums(), at(F.floor("_middle")).alias("_low"), at(F.ceil("_middle")).alias("_high"), F.max("_middle").alias("_middle"))
+    median = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("_middle") - F.floor("_middle"))
+    return found.withColumn("_median_wei", median).drop("_low", "_high", "_middle")
+
+
+def level_stats(tallies: DataFrame, combine: bool = False) -> DataFrame:
+    """Per (level, scope, key): rows, non-null amounts, total and mean in ETH, and exact median in ETH.
+
+    With ``combine``, all scopes together are one more, ``combined``.  Most keys have few amounts: their tallies are
+    exchanged once and sorted in place.  Only keys in a crowded part take the way that never gathers a group.
+    """
+    scopes = (lambda x: x.withColumn("scope", F.explode(F.array("scope", F.lit(COMBINED))))) if combine else (lambda x: x)
+    placed = tallies.withColumn("_part", F.pmod(F.xxhash64("level", "key"), F.lit(KEY_PARTS)))
+    crowded = F.broadcast(placed.groupBy("_part").count().where(F.col("count") > SMALL_PART).select("_part"))
+    small = placed.join(crowded, "_part", "left_anti").drop("_part").repartition("level", "key")
+    large = scopes(placed.join(crowded, "_part", "left_semi").drop("_part"))
+    medians = group_median(large, STAT_KEYS, "amount", "_median_wei", weight="donations")
+    stats = _small_group_stats(scopes(small)).unionByName(large.groupBy(*STAT_KEYS).agg(*_sums()).join(medians, STAT_KEYS, "left"))
+    return stats.select(
+        *STAT_KEYS,
         "donations",
         "amounts",
         "_total_wei",
@@ -84,7 +114,7 @@ def level_stats(tallies: DataFrame) -> DataFrame:
 
 def tally_stats(tallies: DataFrame) -> DataFrame:
     """Statistics of each route's tallies and of both together, scope ``combined``."""
-    return level_stats(tallies.withColumn("scope", F.explode(F.array("scope", F.lit(COMBINED)))))
+    return level_stats(tallies, combine=True)
 
 
 def amount_stats(donations: DataFrame) -> DataFrame:

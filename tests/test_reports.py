@@ -7,13 +7,17 @@ collects it (the odd tables are small) and recomputes the report by hand.
 from __future__ import annotations
 
 import math
+import random
+import statistics
 from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from grantscope import jobs
+from grantscope.plans import reports
 from grantscope.plans.reconciliation import suggest_bridge_corrections
 from grantscope.plans.store import VersionedStore, output_root
 from tests.compare import spark_rows
@@ -219,3 +223,34 @@ def test_corrections_are_suggested_for_the_largest_amounts(spark):
     gifts = [("u1", 42161, "0xf1", "a", Decimal(amount)), ("u2", 42161, "0xf2", "b", Decimal(amount))]
     attested = spark.createDataFrame(gifts, "uid string, destination_chain long, tx_hash string, donor string, amount decimal(38,0)")
     assert [r.uid for r in suggest_bridge_corrections(corrected, attested).collect()] == ["u1"]
+
+
+@pytest.fixture
+def tallied(spark):
+    """Made-up donations: one donor with very many amounts, others with few, some without an amount."""
+    draw = random.Random(8)
+    rows = [(draw.choice(["cross_chain", "same_chain"]), f"d{min(n % 40, 12)}", f"r{n % 7}", draw.choice([None, *range(1, 90)])) for n in range(900)]
+    rows += [("same_chain", "none", "r1", None), ("cross_chain", "two", "r2", 10), ("same_chain", "two", "r2", 13)]
+    donations = spark.createDataFrame([(*x, 1) for x in rows], "route string, donor string, recipient_id string, amount long, origin_chain long")
+    return rows, reports.amount_tallies(donations.withColumn("amount", F.col("amount").cast("decimal(38,0)")))
+
+
+def test_small_and_crowded_keys_have_exact_medians(tallied, monkeypatch):
+    rows, tallies = tallied
+    want = {}
+    for scope in ("cross_chain", "same_chain", "combined"):
+        for donor in {x[1] for x in rows}:
+            own = [x[3] for x in rows if x[1] == donor and scope in (x[0], "combined")]
+            known = [x for x in own if x is not None]
+            if own:
+                want[scope, donor] = (len(own), len(known), sum(known) if known else None, statistics.median(known) / 1e18 if known else None)
+    for most in (reports.SMALL_PART, 20, 0):
+        monkeypatch.setattr(reports, "SMALL_PART", most)
+        found = reports.tally_stats(tallies).where("level = 'donor'").collect()
+        assert {(r["scope"], r["key"]): (r["donations"], r["amounts"], r["_total_wei"], r["median_amount"]) for r in found} == want
+
+
+def test_small_groups_are_exchanged_once(tallied):
+    dealt = tallied[1].repartition("level", "key")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert plan(reports._small_group_stats(dealt)) == plan(dealt)
