@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -115,6 +116,36 @@ def test_neighbours_are_sought_in_all_shards_by_all_words(spark, documents, monk
             assert [bm25(seed, x) for x in texts_found] == pytest.approx(want, rel=1e-5)
 
 
+def test_long_pieces_are_scored_in_bounded_memory():
+    texts, terms = 1000, 20_000
+    # Each word is in 50 texts, and each piece asks with all words.
+    held = (np.arange(50) * 20 + np.arange(terms)[:, None] % 20).astype(np.uint32).ravel()
+    shard = packing.Shard(np.arange(terms, dtype=np.uint64), np.full(terms, 50, np.uint32), held, np.ones(len(held), np.uint32))
+    pieces = 64
+    asked = {"terms": shard.terms, "everywhere": np.full(terms, 50), "codes": np.tile(np.arange(terms, dtype=np.int32), pieces), "bounds": np.arange(pieces + 1) * terms, "free": np.packbits(np.ones(texts, bool)), "most": 5}
+    questions = packing.Questions(*(asked[x] for x in packing.Questions._fields))
+    tracemalloc.start()
+    try:
+        tables = [table for _, table in packing.scores(shard, np.ones(len(held)), texts, questions)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(np.concatenate(tables), np.tile(np.bincount(held, minlength=texts), (pieces, 1)))
+    assert peak < 300e6
+
+
+def test_the_search_stores_no_second_index(spark, documents, monkeypatch):
+    stored, store = [], packing.materialize
+
+    def watched(df, **options):
+        stored.append(df.columns)
+        return store(df, **options)
+
+    monkeypatch.setattr(packing, "materialize", watched)
+    packing.pack_documents(documents(["a b c", "b c d", "c d e"]), os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)).count()
+    assert sum("texts" in columns for columns in stored) == 1
+
+
 def test_archives_give_back_pages_and_revisits(spark):
     html = ["<p>a</p>", "x\r\n\r\ny", "<p>a</p>", None, "", "é漢🙂", "<p>a</p>"]
     table = spark.createDataFrame([(n, f"http://a/{n}\r\nb" if n else None, x) for n, x in enumerate(html)], PAGES)
