@@ -20,7 +20,7 @@ from grantscope.operators import bridge
 from grantscope.operators.attestations import ingest_attestations
 from grantscope.plans import reports
 from grantscope.plans.incremental import IncrementalDonationLoader
-from grantscope.plans.materialize import shared_folder
+from grantscope.plans.materialize import COMPRESSION, shared_folder
 from grantscope.plans.store import VersionedStore
 from grantscope.streaming.sources import TABLE_TAG, split_tagged, tagged_union
 
@@ -99,7 +99,7 @@ def donation_merge_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         # Written once, by table: each frame then reads its own part instead of running the batch again.
         folder = shared_folder(spark)
-        batch.write.partitionBy(TABLE_TAG).parquet(folder)
+        batch.write.option("compression", COMPRESSION).partitionBy(TABLE_TAG).parquet(folder)
         frames = split_tagged(spark.read.schema(batch.schema).parquet(folder), names)
         while pending := loader.prepare(f"stream-{batch_id}", frames):
             if on_batch is not None:

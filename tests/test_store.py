@@ -95,3 +95,11 @@ def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
         spark.conf.unset(parts)
     stored = spark.read.parquet(f"{tmp_path}/raw/attestations")
     assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
+
+
+def test_stored_hex_text_takes_about_half_its_length(spark, tmp_path):
+    hashes = {"uid": F.sha2(F.col("id").cast("string"), 256), "txid": F.sha2(F.concat(F.lit("t"), "id"), 256), "chain_id": F.lit(10)}
+    rows_in = spark.range(0, 20_000, 1, 2).select([hashes.get(c, F.lit(None)).cast(t).alias(c) for c, t in RAW_COLUMNS["attestations"]])
+    IncrementalDonationLoader(spark, VersionedStore(spark, str(tmp_path))).load("batch", {"attestations": rows_in})
+    stored = sum(x.stat().st_size for x in (tmp_path / "raw").rglob("*.parquet"))
+    assert stored < 0.75 * 20_000 * 2 * 64
