@@ -7,9 +7,10 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantscope.operators.distinct import count_distinct_cube, distinct_bitmaps, merge_bitmaps, number_values
-from grantscope.operators.similar_sets import similar_sets
+from grantscope.operators.similar_sets import combined, similar_sets
 from grantscope.plans.payments import bridge_delivery_times, donation_fee_costs
 from grantscope.plans.rounds import matching_payouts
 
@@ -59,6 +60,24 @@ def test_similar_sets_are_those_of_all_pairs(spark, block_sets):
     assert len(found) == len(want) and {(r["first"], r["second"]): (r["common"], r["likeness"]) for r in found} == want
 
 
+@pytest.mark.parametrize("small_items", [4, 16])
+def test_large_sets_are_compared_with_sets_of_all_sizes(spark, small_items):
+    rng = random.Random(9)
+    sets = {f"d{i:03}": set(rng.sample(range(80), k=rng.choice([3, 4, 5, 9, 16, 17, 30, 70]))) for i in range(150)}
+    sets |= {"twin1": set(range(40)), "twin2": set(range(40))}
+    pairs = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)}
+    want = {(*pair, common, common / either) for pair, (common, either) in pairs.items() if common >= 3 and 5 * common >= either}
+    rows = spark.createDataFrame([(d, x) for d, items in sets.items() for x in items], "donor string, grantee int")
+    found = similar_sets(rows, "donor", "grantee", 3, 0.2, block_sets=20, small_items=small_items).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_owners_of_one_popular_item_are_not_all_compared(spark):
+    rows = spark.range(60_000).selectExpr("id AS donor", "explode(array(0L, 2 * id + 1, 2 * id + 2)) AS grantee")
+    small = rows.groupBy(F.col("donor").alias("set")).agg(F.sort_array(F.collect_list("grantee")).alias("items"))
+    assert combined(small, 3).groupBy("key").count().where("count > 1").isEmpty()
+
+
 def test_similar_sets_of_no_rows(spark):
     assert similar_sets(spark.createDataFrame([], "donor string, grantee string"), "donor", "grantee", 3, 0.2).count() == 0
 
