@@ -103,3 +103,11 @@ def test_stored_hex_text_takes_about_half_its_length(spark, tmp_path):
     IncrementalDonationLoader(spark, VersionedStore(spark, str(tmp_path))).load("batch", {"attestations": rows_in})
     stored = sum(x.stat().st_size for x in (tmp_path / "raw").rglob("*.parquet"))
     assert stored < 0.75 * 20_000 * 2 * 64
+
+
+def test_raw_rows_are_stored_without_an_exchange(spark, tmp_path):
+    rows = spark.range(300).selectExpr("1L AS chain_id", "'0xa' AS tx_hash", "concat('0x', id) AS input", "timestamp_seconds(id) AS fetched_at")
+    loader = IncrementalDonationLoader(spark, VersionedStore(spark, str(tmp_path)))
+    assert len(loader._append("call_inputs", rows.repartition(3), "v1")) == 1
+    stored = spark.read.parquet(f"{tmp_path}/raw/call_inputs")
+    assert stored.count() == 300 and len(stored.inputFiles()) == 3  # one of each task that had rows
